@@ -42,6 +42,8 @@ class BatchLedger:
         self.spark = spark
         self.path = path.rstrip("/")
         self.row_schema = row_schema
+        self._generation: str | None = None
+        self._committed: set[int] | None = None
 
     # -- small control tables ------------------------------------------------
 
@@ -57,9 +59,12 @@ class BatchLedger:
         self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{self.path}/{name}")
 
     def generation(self) -> str | None:
-        latest = self._read("generations", _GENERATION_SCHEMA).orderBy(
-            F.col("created_at").desc(), F.col("generation").desc()).limit(1).collect()
-        return latest[0]["generation"] if latest else None
+        """The current generation; read once, then kept by this writer."""
+        if self._generation is None:
+            latest = self._read("generations", _GENERATION_SCHEMA).orderBy(
+                F.col("created_at").desc(), F.col("generation").desc()).limit(1).collect()
+            self._generation = latest[0]["generation"] if latest else None
+        return self._generation
 
     def start_generation(self, base: DataFrame) -> str:
         """Start new contents: ``base`` rows, no delivered batches."""
@@ -68,6 +73,7 @@ class BatchLedger:
          .withColumn("generation", F.lit(gen))
          .write.mode("append").partitionBy("generation").parquet(f"{self.path}/base"))
         self._append("generations", [(gen, time.time_ns())], _GENERATION_SCHEMA)
+        self._generation, self._committed = gen, set()
         return gen
 
     def base_schema(self) -> T.StructType:
@@ -91,8 +97,11 @@ class BatchLedger:
             F.min_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
 
     def is_committed(self, batch_id: int, generation: str) -> bool:
-        c = self._read("commits", _COMMIT_SCHEMA)
-        return bool(c.where((F.col("generation") == generation) & (F.col("batch_id") == batch_id)).limit(1).count())
+        """Whether the batch id is applied; commit records are read once per writer."""
+        if self._committed is None:
+            c = self._read("commits", _COMMIT_SCHEMA).where(F.col("generation") == generation)
+            self._committed = {r["batch_id"] for r in c.select("batch_id").distinct().collect()}
+        return int(batch_id) in self._committed
 
     def deliver(self, rows: DataFrame, batch_id: int) -> bool:
         """Apply one batch once. Returns False when the batch id was already applied."""
@@ -108,6 +117,7 @@ class BatchLedger:
          .withColumn("attempt", F.lit(attempt))
          .write.mode("append").partitionBy("generation", "batch_id", "attempt").parquet(f"{self.path}/data"))
         self._append("commits", [(gen, int(batch_id), attempt, time.time_ns())], _COMMIT_SCHEMA)
+        self._committed.add(int(batch_id))
         return True
 
     def base(self) -> DataFrame:
