@@ -41,8 +41,6 @@ def read_code_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", None)
-        .option("emptyValue", "")
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
