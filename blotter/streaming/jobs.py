@@ -150,17 +150,28 @@ def start_query(frame: DataFrame, checkpoint: str, settings: StreamSettings, nam
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
+def advance_without_writing(batch: DataFrame) -> None:
+    """Run a micro-batch that is already applied, writing nothing.
+
+    The batch must still be computed: that is what advances and commits the
+    query's window state for this batch id.
+    """
+    batch.write.format("noop").mode("append").save()
+
+
 def monthly_sink(table: MonthlyTable) -> Callable[[DataFrame, int], None]:
     """Deliver each micro-batch of final daily rows to the monthly table, once per batch id."""
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        table.deliver_daily(batch, batch_id)
+        if not table.deliver_daily(batch, batch_id):
+            advance_without_writing(batch)
     return deliver
 
 
 def anomaly_sink(table: AnomalyTable) -> Callable[[DataFrame, int], None]:
     """Insert each micro-batch of final anomalies whose keys are absent, once per batch id."""
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        table.deliver_anomalies(batch, batch_id)
+        if not table.deliver_anomalies(batch, batch_id):
+            advance_without_writing(batch)
     return deliver
 
 
@@ -215,13 +226,21 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery], timeout: float
 
 
 def drain(queries: list[StreamingQuery]) -> None:
-    """Process everything available now, then stop (for bounded replays)."""
+    """Process everything available now, then stop (for bounded replays).
+
+    A failure in any query stops all of them and is raised as a RuntimeError.
+    """
+    failure: Exception | None = None
     try:
         for q in queries:
             q.processAllAvailable()
+    except Exception as err:
+        failure = err
     finally:
         for q in queries:
             q.stop()
+    if failure is not None:
+        raise RuntimeError("streaming query failed") from failure
     for q in queries:
         err = q.exception()
         if err is not None:
