@@ -9,6 +9,8 @@ read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import codes, ingest, stats, windows
@@ -16,6 +18,7 @@ from blotter.operators.enrich import enrich
 from blotter.operators.incidents import incidents_from_lines
 from blotter.plans import batch
 from blotter.session import use_utc, work_dir
+from blotter.sinks.jdbc import Database, DatabaseTable
 from blotter.sinks.result_tables import AnomalyTable, MonthlyTable
 from blotter.sources import tables
 from blotter.sources.code_table import scan_code_lines
@@ -102,3 +105,28 @@ def history_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     table = AnomalyTable(spark, work_dir(spark, "history_anomalies"))
     rebuild_anomalies_into(table, _export_enriched(spark, folder))
     return table.read()
+
+
+def _private_database(name: str) -> Database:
+    """An in-memory Derby database that only this Spark process can see."""
+    return Database(f"jdbc:derby:memory:{name}_{uuid.uuid4().hex[:8]};create=true")
+
+
+def database_monthly_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the topic's daily statistics into a database copy of the monthly table, delivered twice."""
+    table = DatabaseTable(spark, _private_database("monthly"), "monthly_stats", "monthly")
+    table.create(tables.stored_monthly(spark, folder))
+    daily = batch.daily_stats(spark, folder)
+    table.deliver(daily, BATCH_ID, query_id="database_monthly_sync")
+    table.deliver(daily, BATCH_ID, query_id="database_monthly_sync")
+    return table.read()
+
+
+def database_anomaly_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Insert the topic's new anomaly windows into a database copy of the anomaly table, delivered twice."""
+    table = DatabaseTable(spark, _private_database("anomalies"), "anomalies", "anomalies")
+    table.create(tables.stored_anomalies(spark, folder))
+    anomalies = batch.share_anomalies(spark, folder)
+    table.deliver(anomalies, BATCH_ID, query_id="database_anomaly_sync")
+    table.deliver(anomalies, BATCH_ID, query_id="database_anomaly_sync")
+    return table.read()
