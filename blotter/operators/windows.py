@@ -6,7 +6,7 @@ in the D windows that contain it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import parsing as P
@@ -85,3 +85,28 @@ def district_anomaly_days(anomalies: DataFrame) -> DataFrame:
         F.min("day_start").alias("first_start"),
         F.max("day_start").alias("last_start"),
     )
+
+
+def anomaly_episodes(anomalies: DataFrame) -> DataFrame:
+    """Merge a district's overlapping or adjacent anomalous windows into episodes.
+
+    One burst of index offences flags up to D overlapping windows; an episode
+    reports it once: its first window start, last window end, number of
+    windows, peak share and where the peak starts (earliest on ties). The
+    ordering window runs per district over one row per anomalous window, so
+    its size is bounded by the number of days, not by incidents.
+    """
+    ordered = Window.partitionBy("district").orderBy("day_start")
+    reach = F.max("day_end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    starts = anomalies.select(
+        "district", "day_start", "day_end", "percent",
+        F.when(reach.isNull() | (F.col("day_start") > reach), 1).otherwise(0).alias("_new"),
+    )
+    numbered = starts.withColumn("_episode", F.sum("_new").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("district", "_episode").agg(
+        F.min("day_start").alias("episode_start"),
+        F.max("day_end").alias("episode_end"),
+        F.count(F.lit(1)).alias("windows"),
+        F.max("percent").alias("peak_percent"),
+        F.min_by("day_start", F.struct((-F.col("percent")).alias("p"), F.col("day_start").alias("d"))).alias("peak_start"),
+    ).drop("_episode")

@@ -153,6 +153,11 @@ def district_anomaly_days(spark: SparkSession, folder: str) -> DataFrame:
     return windows.district_anomaly_days(share_anomalies(spark, folder))
 
 
+def anomaly_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per burst: overlapping or adjacent anomalous windows of a district merged."""
+    return windows.anomaly_episodes(share_anomalies(spark, folder))
+
+
 # --- constraints ------------------------------------------------------------
 
 def result_constraints_monthly(spark: SparkSession, folder: str) -> DataFrame:

@@ -312,3 +312,15 @@ FROM anomalies a
 WHERE length(a.district) <= 10 AND NOT EXISTS (
   SELECT 1 FROM stored_anomalies s
   WHERE s.day_start = a.day_start AND s.day_end = a.day_end AND s.district = a.district)""")
+
+ANOMALY_EPISODES_SQL = with_parsing("""SELECT district, min(day_start) AS episode_start, max(day_end) AS episode_end,
+       count(*) AS windows, max(percent) AS peak_percent, arg_min(day_start, (-percent, day_start)) AS peak_start
+FROM (
+  SELECT *, sum(new_episode) OVER (PARTITION BY district ORDER BY day_start
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode
+  FROM (
+    SELECT *, CASE WHEN reach IS NULL OR day_start > reach THEN 1 ELSE 0 END AS new_episode
+    FROM (SELECT *, max(day_end) OVER (PARTITION BY district ORDER BY day_start
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+          FROM anomalies)))
+GROUP BY district, episode""")

@@ -70,3 +70,36 @@ def test_anomalies_insert_only_absent_keys(spark):
     table.deliver(new, 0, "q")
     table.deliver(new, 0, "q")
     assert _rows(table.read()) == {(d1, d8, "1", 10, 9, 90.0), (d1, d8, "2", 4, 2, 50.0)}
+
+
+def test_publish_options_are_checked():
+    from blotter.sinks.topic import check_publish_options
+
+    with pytest.raises(ValueError):
+        check_publish_options({"topic": "reports"})
+    with pytest.raises(ValueError):
+        check_publish_options({"kafka.bootstrap.servers": "b:9092"})
+    assert check_publish_options({"kafka.bootstrap.servers": "b:9092", "topic": "reports"})["topic"] == "reports"
+
+
+def test_topic_source_options_are_checked():
+    from blotter.sources.topic import check_kafka_options
+
+    opts = check_kafka_options({"kafka.bootstrap.servers": "b:9092", "subscribe": "reports"})
+    assert opts["startingOffsets"] == "earliest"
+    with pytest.raises(ValueError):
+        check_kafka_options({"kafka.bootstrap.servers": "b:9092"})
+    with pytest.raises(ValueError):
+        check_kafka_options({"kafka.bootstrap.servers": "b:9092", "subscribe": "r", "dbpassword": "x"})
+
+
+def test_quarantine_keeps_faulty_messages(spark, scratch_dir):
+    from conftest import data_folder
+
+    from blotter.plans import batch
+    from blotter.sinks.topic import append_quarantine
+
+    faulty = batch.line_validation(spark, data_folder("sf0.001"))
+    append_quarantine(faulty, f"{scratch_dir}/quarantine")
+    kept = spark.read.parquet(f"{scratch_dir}/quarantine")
+    assert kept.count() == faulty.count() > 0

@@ -32,6 +32,7 @@ CASES = {
     "share_anomalies": (batch.share_anomalies, batch_sql.SHARE_ANOMALIES_SQL),
     "share_anomalies_compat": (batch.share_anomalies_compat, batch_sql.SHARE_ANOMALIES_COMPAT_SQL),
     "district_anomaly_days": (batch.district_anomaly_days, batch_sql.DISTRICT_ANOMALY_DAYS_SQL),
+    "anomaly_episodes": (batch.anomaly_episodes, batch_sql.ANOMALY_EPISODES_SQL),
     "result_constraints_monthly": (batch.result_constraints_monthly, batch_sql.RESULT_CONSTRAINTS_MONTHLY_SQL),
     "result_constraints_anomalies": (batch.result_constraints_anomalies,
                                      batch_sql.RESULT_CONSTRAINTS_ANOMALIES_SQL),
