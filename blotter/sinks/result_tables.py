@@ -7,12 +7,14 @@ table here is a ledger of delivered batches plus commit records:
 ``generations/``  one row per (re)initialisation of the table
 ``base/``         rows a generation starts with, by ``generation``
 ``data/``         rows delivered by a batch, by ``generation``/``batch_id``/``attempt``
-``commits/``      one row per committed (generation, batch_id, attempt)
+``commits/``      one row per committed many-file attempt
 ``binding/``      the streaming checkpoint the table belongs to
 
-A delivery writes its rows under a fresh attempt, then appends its commit
-row. Readers use only committed attempts, and the earliest commit of a batch
-id wins, so a batch is applied all or nothing, and a batch id already
+A delivery writes its rows under a fresh attempt. A small batch is written
+as one file, which appears whole when its write job commits and so commits
+itself; a large batch is written in parallel and then committed by a row in
+``commits/``. Readers use only committed attempts, and the earliest committed
+attempt of a batch id wins, so a batch is applied all or nothing, and a batch id already
 committed changes nothing. Nothing is ever overwritten or deleted; replacing
 the contents starts a new generation.
 """
@@ -34,6 +36,10 @@ _COMMIT_SCHEMA = "generation STRING, batch_id LONG, attempt STRING, committed_at
 _GENERATION_SCHEMA = "generation STRING, created_at LONG"
 _BINDING_SCHEMA = "checkpoint STRING, bound_at LONG"
 
+# Attempt name endings: written as one self-committing file, or as several files plus a commit row.
+_SINGLE_FILE = "-file"
+_MANY_FILES = "-parts"
+
 
 class BatchLedger:
     """Append-only Parquet ledger of delivered batches with commit records."""
@@ -90,33 +96,58 @@ class BatchLedger:
 
     # -- batches -------------------------------------------------------------
 
+    def _data(self) -> DataFrame:
+        schema = T.StructType([*self.row_schema.fields,
+                               T.StructField("generation", T.StringType()),
+                               T.StructField("batch_id", T.LongType()),
+                               T.StructField("attempt", T.StringType())])
+        try:
+            return self.spark.read.schema(schema).parquet(f"{self.path}/data")
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return self.spark.createDataFrame([], schema)
+            raise
+
     def commits(self) -> DataFrame:
-        """The winning commit per (generation, batch_id): the earliest."""
-        c = self._read("commits", _COMMIT_SCHEMA)
-        return c.groupBy("generation", "batch_id").agg(
-            F.min_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
+        """The winning attempt per (generation, batch_id): the earliest committed one.
+
+        An attempt written as one file commits itself: the file becomes
+        visible whole when its write job commits. An attempt written as
+        several files commits with its row in ``commits/``.
+        """
+        single = (self._data().select("generation", "batch_id", "attempt").distinct()
+                  .where(F.col("attempt").endswith(_SINGLE_FILE)))
+        recorded = self._read("commits", _COMMIT_SCHEMA).select("generation", "batch_id", "attempt")
+        return single.unionByName(recorded).groupBy("generation", "batch_id").agg(F.min("attempt").alias("attempt"))
 
     def is_committed(self, batch_id: int, generation: str) -> bool:
-        """Whether the batch id is applied; commit records are read once per writer."""
+        """Whether the batch id is applied; committed attempts are read once per writer."""
         if self._committed is None:
-            c = self._read("commits", _COMMIT_SCHEMA).where(F.col("generation") == generation)
-            self._committed = {r["batch_id"] for r in c.select("batch_id").distinct().collect()}
+            c = self.commits().where(F.col("generation") == generation)
+            self._committed = {r["batch_id"] for r in c.select("batch_id").collect()}
         return int(batch_id) in self._committed
 
-    def deliver(self, rows: DataFrame, batch_id: int) -> bool:
-        """Apply one batch once. Returns False when the batch id was already applied."""
+    def deliver(self, rows: DataFrame, batch_id: int, single_file: bool = False) -> bool:
+        """Apply one batch once. Returns False when the batch id was already applied.
+
+        ``single_file`` suits small batches such as one micro-batch's final
+        windows: the rows go to one file, which is its own commit, so the
+        batch costs one Spark job. Large batches are written in parallel and
+        committed by a record appended after the write.
+        """
         gen = self.generation()
         if gen is None:
             raise RuntimeError(f"table {self.path} has not been initialised")
         if self.is_committed(batch_id, gen):
             return False
-        attempt = uuid.uuid4().hex
-        (rows.select(*[F.col(f.name).cast(f.dataType) for f in self.row_schema.fields])
-         .withColumn("generation", F.lit(gen))
-         .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-         .withColumn("attempt", F.lit(attempt))
-         .write.mode("append").partitionBy("generation", "batch_id", "attempt").parquet(f"{self.path}/data"))
-        self._append("commits", [(gen, int(batch_id), attempt, time.time_ns())], _COMMIT_SCHEMA)
+        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}" + (_SINGLE_FILE if single_file else _MANY_FILES)
+        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.row_schema.fields])
+        if single_file:
+            out = out.repartition(1)
+        target = f"{self.path}/data/generation={gen}/batch_id={int(batch_id)}/attempt={attempt}"
+        out.write.mode("errorifexists").parquet(target)
+        if not single_file:
+            self._append("commits", [(gen, int(batch_id), attempt, time.time_ns())], _COMMIT_SCHEMA)
         self._committed.add(int(batch_id))
         return True
 
@@ -135,18 +166,7 @@ class BatchLedger:
     def delivered(self) -> DataFrame:
         """Committed rows of the current generation, with their ``batch_id``."""
         gen = self.generation()
-        schema = T.StructType([*self.row_schema.fields,
-                               T.StructField("generation", T.StringType()),
-                               T.StructField("batch_id", T.LongType()),
-                               T.StructField("attempt", T.StringType())])
-        try:
-            d = self.spark.read.schema(schema).parquet(f"{self.path}/data")
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                d = self.spark.createDataFrame([], schema)
-            else:
-                raise
-        d = d.where(F.col("generation") == F.lit(gen))
+        d = self._data().where(F.col("generation") == F.lit(gen))
         return d.join(self.commits(), ["generation", "batch_id", "attempt"], "left_semi").drop(
             "generation", "attempt")
 
@@ -191,9 +211,9 @@ class MonthlyTable(BatchLedger):
     def base_schema(self) -> T.StructType:
         return _MONTHLY_BASE
 
-    def deliver_daily(self, daily: DataFrame, batch_id: int) -> bool:
+    def deliver_daily(self, daily: DataFrame, batch_id: int, single_file: bool = False) -> bool:
         """Check daily rows against the table's constraints and deliver them as one batch."""
-        return self.deliver(mark_monthly(daily), batch_id)
+        return self.deliver(mark_monthly(daily), batch_id, single_file)
 
     def rejects(self) -> DataFrame:
         return self.delivered().where(~F.col("accepted")).drop("accepted")
@@ -217,9 +237,9 @@ class AnomalyTable(BatchLedger):
     def base_schema(self) -> T.StructType:
         return _ANOMALY_BASE
 
-    def deliver_anomalies(self, anomalies: DataFrame, batch_id: int) -> bool:
+    def deliver_anomalies(self, anomalies: DataFrame, batch_id: int, single_file: bool = False) -> bool:
         """Check rows against the table's constraints and deliver them as one batch."""
-        return self.deliver(mark_anomalies(merge.as_stored_anomalies(anomalies)), batch_id)
+        return self.deliver(mark_anomalies(merge.as_stored_anomalies(anomalies)), batch_id, single_file)
 
     def rejects(self) -> DataFrame:
         return self.delivered().where(~F.col("accepted")).drop("accepted")

@@ -162,7 +162,7 @@ def advance_without_writing(batch: DataFrame) -> None:
 def monthly_sink(table: MonthlyTable) -> Callable[[DataFrame, int], None]:
     """Deliver each micro-batch of final daily rows to the monthly table, once per batch id."""
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        if not table.deliver_daily(batch, batch_id):
+        if not table.deliver_daily(batch, batch_id, single_file=True):
             advance_without_writing(batch)
     return deliver
 
@@ -170,7 +170,7 @@ def monthly_sink(table: MonthlyTable) -> Callable[[DataFrame, int], None]:
 def anomaly_sink(table: AnomalyTable) -> Callable[[DataFrame, int], None]:
     """Insert each micro-batch of final anomalies whose keys are absent, once per batch id."""
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        if not table.deliver_anomalies(batch, batch_id):
+        if not table.deliver_anomalies(batch, batch_id, single_file=True):
             advance_without_writing(batch)
     return deliver
 

@@ -102,3 +102,13 @@ def test_new_generation_replaces_contents(spark, scratch_dir):
     assert _rows(table.read()) == {(2021, 5, "7", "0110", 1, 1, 1, 1)}
     assert table.deliver_daily(_daily(spark, (dt.date(2021, 5, 9), 2021, 5, "7", "0110", 1, 0, 0, 0)), 0)
     assert _rows(table.read()) == {(2021, 5, "7", "0110", 2, 1, 1, 1)}
+
+
+def test_single_file_batches_commit_themselves(spark, scratch_dir):
+    table = _monthly(spark, f"{scratch_dir}/m")
+    daily = _daily(spark, (dt.date(2020, 3, 9), 2020, 3, "4", "0486", 3, 2, 2, 2))
+    assert table.deliver_daily(daily, 2, single_file=True) is True
+    assert table.deliver_daily(daily, 2, single_file=True) is False
+    again = MonthlyTable(spark, f"{scratch_dir}/m")
+    assert again.deliver_daily(daily, 2, single_file=True) is False
+    assert _rows(again.read()) == {(2020, 1, "1", "0110", 2, 1, 1, 1), (2020, 3, "4", "0486", 3, 2, 2, 2)}
