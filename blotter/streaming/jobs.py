@@ -12,6 +12,7 @@ query and D + 1 windows x districts for the sliding one.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -212,13 +213,23 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery], timeout: float
     """Wait until any query ends; then stop the others and raise the first failure.
 
     A failed query is never left unnoticed while its sibling keeps running.
+    Only the given queries are watched, not others ended earlier in the session.
     """
+    deadline = None if timeout is None else time.monotonic() + timeout
+    failure: Exception | None = None
     try:
-        spark.streams.awaitAnyTermination(timeout)
+        while all(q.isActive for q in queries) and (deadline is None or time.monotonic() < deadline):
+            for q in queries:
+                if q.awaitTermination(1):
+                    break
+    except Exception as err:
+        failure = err
     finally:
         for q in queries:
             if q.isActive:
                 q.stop()
+    if failure is not None:
+        raise RuntimeError("a streaming query failed; all were stopped") from failure
     for q in queries:
         err = q.exception()
         if err is not None:

@@ -199,3 +199,23 @@ def test_settings_are_checked():
 def test_message_schema_is_topic_shaped():
     assert [f.name for f in MESSAGE_SCHEMA.fields] == [
         "key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+
+
+def test_failed_query_stops_its_sibling(spark, scratch_dir):
+    _write_files(f"{scratch_dir}/in", _message_tables())
+
+    def broken(batch, batch_id):
+        raise ValueError("sink failure made up by the test")
+
+    monthly = MonthlyTable(spark, f"{scratch_dir}/m")
+    monthly.start_generation(spark.createDataFrame([], MONTHLY))
+    healthy = jobs.start_monthly_job(spark, archive_stream(spark, f"{scratch_dir}/in"), _dimension(spark), monthly,
+                                     f"{scratch_dir}/ck-m", jobs.StreamSettings(days=2, state_partitions=2,
+                                                                               trigger={"processingTime": "1 second"}))
+    failing = jobs.start_query(
+        jobs.daily_stats_stream(jobs.enriched_from_topic(archive_stream(spark, f"{scratch_dir}/in"),
+                                                         _dimension(spark), SETTINGS)),
+        f"{scratch_dir}/ck-f", SETTINGS, sink=broken)
+    with pytest.raises(RuntimeError):
+        jobs.await_all(spark, [healthy, failing], timeout=120)
+    assert not healthy.isActive and not failing.isActive
