@@ -219,3 +219,23 @@ def test_failed_query_stops_its_sibling(spark, scratch_dir):
     with pytest.raises(RuntimeError):
         jobs.await_all(spark, [healthy, failing], timeout=120)
     assert not healthy.isActive and not failing.isActive
+
+
+def test_command_line_processor(spark, scratch_dir):
+    from blotter.__main__ import main
+
+    tables_dir = f"{scratch_dir}/tables"
+    os.makedirs(tables_dir)
+    pq.write_table(pa.table({"line_no": pa.array(range(1, len(golden.CODE_LINES) + 1), pa.int64()),
+                             "value": pa.array(golden.CODE_LINES, pa.string())}),
+                   f"{tables_dir}/offence_code_lines.parquet")
+    spark.createDataFrame([(2020, 1, "1", "0110", 10, 1, 1, 1)], MONTHLY).write.parquet(
+        f"{tables_dir}/stored_monthly.parquet")
+    spark.createDataFrame([], ANOMALY).write.parquet(f"{tables_dir}/stored_anomalies.parquet")
+    _write_files(f"{scratch_dir}/archive", _message_tables())
+    main(["process", "--tables", tables_dir, "--archive", f"{scratch_dir}/archive", "--results",
+          f"{scratch_dir}/results", "--checkpoints", f"{scratch_dir}/ck", "--days", "2", "--state-partitions", "2",
+          "--until-drained"])
+    monthly = {tuple(r) for r in MonthlyTable(spark, f"{scratch_dir}/results/monthly").read().collect()}
+    assert (2020, 1, "1", "0110", 12, 2, 3, 3) in monthly and len(monthly) == 6
+    assert AnomalyTable(spark, f"{scratch_dir}/results/anomalies").read().count() == 6
