@@ -52,7 +52,7 @@ def typed_incident(compat: bool = False) -> list[Column]:
 def parse_incidents(fields: DataFrame, keep: Sequence[str] = MESSAGE_KEYS, compat: bool = False) -> DataFrame:
     """Typed incidents from named fields (see ``positional_fields``).
 
-    ``compat`` reads the offence code as an integer, as the original job did.
+    ``compat`` reads the offence code as an integer (compat mode).
     """
     return fields.select(*keep, *typed_incident(compat))
 

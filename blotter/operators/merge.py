@@ -42,7 +42,7 @@ def merge_monthly_add(stored: DataFrame, new_monthly: DataFrame) -> DataFrame:
 
 
 def merge_monthly_total_only(stored: DataFrame, new_first_day: DataFrame) -> DataFrame:
-    """Upsert as the original sink does: on a conflict only ``total`` grows.
+    """Compat upsert: on a key conflict only ``total`` grows.
 
     ``new_first_day`` holds, per key, the summed total and the other three
     counts of the key's first new daily row (``stats.monthly_first_day``). A

@@ -70,7 +70,7 @@ def share_anomalies(windows: DataFrame, percent: int = THRESHOLD_PERCENT) -> Dat
 
 
 def share_anomalies_single_precision(windows: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
-    """Windows above ``percent`` judged on a FLOAT share, as the original job compares."""
+    """Compat mode: windows above ``percent`` judged on the share rounded to FLOAT."""
     narrowed = windows.withColumn("percent", single_precision_percent(F.col("fbi"), F.col("total")))
     return narrowed.where(exceeds_single_precision(F.col("percent"), percent))
 

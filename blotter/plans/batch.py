@@ -68,7 +68,7 @@ def parsed_incidents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parsed_incidents_compat(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed incidents with the offence code read as an integer."""
+    """Compat mode: typed incidents with the offence code read as an integer."""
     use_utc(spark)
     return incidents_from_messages(tables.raw_messages(spark, folder), compat=True)
 
@@ -108,7 +108,7 @@ def monthly_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_stats_compat(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly rows as the total-only sink leaves them: later days add only to total."""
+    """Compat mode: monthly rows where later days add only to total."""
     return stats.monthly_first_day(daily_stats_compat(spark, folder))
 
 
@@ -143,7 +143,7 @@ def share_anomalies(spark: SparkSession, folder: str, days: int = windows.WINDOW
 
 def share_anomalies_compat(spark: SparkSession, folder: str, days: int = windows.WINDOW_DAYS,
                            percent: int = windows.THRESHOLD_PERCENT) -> DataFrame:
-    """Anomalies with integer codes and a single-precision share, as the original job flags them."""
+    """Compat mode: anomalies over integer code keys, judged on a single-precision share."""
     counts = windows.sliding_district_counts(_enriched(spark, folder, compat=True), days)
     return windows.share_anomalies_single_precision(counts, percent)
 

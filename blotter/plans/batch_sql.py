@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the batch queries in ``batch.py``.
+"""DuckDB statements of what each batch query in ``batch.py`` returns.
 
 Each statement reads the deployment's tables as views under their table
 names and states what the query returns, independently of the Spark plan.

@@ -198,7 +198,7 @@ _ANOMALY_ROWS = T.StructType([*_ANOMALY_BASE.fields, T.StructField("accepted", T
 class MonthlyTable(BatchLedger):
     """Monthly statistics: base rows merged with every delivered daily row.
 
-    ``total_only`` reproduces the original sink: a key's domestic, arrested
+    ``total_only`` is the compat merge: a key's domestic, arrested
     and fbi come from the stored row, else from its first delivered daily
     row (by batch, then day); later rows add only to total. Otherwise all four
     counts add up.

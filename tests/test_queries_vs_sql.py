@@ -1,4 +1,4 @@
-"""Every batch query against its DuckDB reference statement, on the given tables."""
+"""Every batch query against its DuckDB statement, on the given tables."""
 
 from __future__ import annotations
 
@@ -55,7 +55,7 @@ ORDERED = {"monthly_report", "anomaly_report", "ingest_files_to_topic"}
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, name, scale):
+def test_query_matches_duckdb_statement(spark, name, scale):
     folder = data_folder(scale)
     query, sql = CASES[name]
     problem = diff(spark_rows(query(spark, folder)), duckdb_rows(folder, sql), ordered=name in ORDERED)

@@ -68,6 +68,7 @@ def test_uncommitted_attempt_is_invisible(spark, scratch_dir):
 
 
 def test_constraints_reject_long_text_verbatim(spark, scratch_dir):
+    # District names made up for the test: one too long, one with an apostrophe.
     table = _monthly(spark, f"{scratch_dir}/m")
     table.deliver_daily(_daily(spark,
                                (dt.date(2020, 3, 9), 2020, 3, "O'DELL YARD", "0486", 1, 0, 0, 0),
