@@ -39,6 +39,8 @@ _BINDING_SCHEMA = "checkpoint STRING, bound_at LONG"
 # Attempt name endings: written as one self-committing file, or as several files plus a commit row.
 _SINGLE_FILE = "-file"
 _MANY_FILES = "-parts"
+# Commit-row attempt name for batch ids folded into a generation's base by compaction.
+_ABSORBED = "absorbed"
 
 
 class BatchLedger:
@@ -72,16 +74,37 @@ class BatchLedger:
             self._generation = latest[0]["generation"] if latest else None
         return self._generation
 
-    def start_generation(self, base: DataFrame) -> str:
-        """Start new contents: ``base`` rows, no delivered batches."""
+    def start_generation(self, base: DataFrame, applied: set[int] | frozenset[int] = frozenset()) -> str:
+        """Start new contents: ``base`` rows and no delivered batches.
+
+        ``applied`` batch ids count as already delivered in the new
+        generation (see ``compact``). The generation row is written last, so
+        readers never see a generation without its base.
+        """
         gen = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         (base.select(*[F.col(f.name).cast(f.dataType) for f in self.base_schema().fields])
          .withColumn("generation", F.lit(gen))
          .write.mode("append").partitionBy("generation").parquet(f"{self.path}/base"))
+        if applied:
+            now = time.time_ns()
+            self._append("commits", [(gen, int(b), _ABSORBED, now) for b in sorted(applied)], _COMMIT_SCHEMA)
         self._append("generations", [(gen, time.time_ns())], _GENERATION_SCHEMA)
-        self._generation, self._committed = gen, set()
+        self._generation, self._committed = gen, set(int(b) for b in applied)
         return gen
 
+    def compact(self) -> str:
+        """Fold the delivered batches into a new generation's base.
+
+        Reads then cost the table's size instead of the stream's history. The
+        applied batch ids move along, so a late replay of an old batch is
+        still refused. Earlier generations stay on storage untouched.
+        """
+        gen = self.generation()
+        if gen is None:
+            raise RuntimeError(f"table {self.path} has not been initialised")
+        self.is_committed(-1, gen)
+        return self.start_generation(self.read(), frozenset(self._committed))
+
     def base_schema(self) -> T.StructType:
         return self.row_schema
 
@@ -163,10 +186,11 @@ class BatchLedger:
                 raise
         return b.where(F.col("generation") == F.lit(gen)).drop("generation")
 
-    def delivered(self) -> DataFrame:
-        """Committed rows of the current generation, with their ``batch_id``."""
-        gen = self.generation()
-        d = self._data().where(F.col("generation") == F.lit(gen))
+    def delivered(self, all_generations: bool = False) -> DataFrame:
+        """Committed rows of the current generation (or of all), with their ``batch_id``."""
+        d = self._data()
+        if not all_generations:
+            d = d.where(F.col("generation") == F.lit(self.generation()))
         return d.join(self.commits(), ["generation", "batch_id", "attempt"], "left_semi").drop(
             "generation", "attempt")
 
@@ -216,7 +240,8 @@ class MonthlyTable(BatchLedger):
         return self.deliver(mark_monthly(daily), batch_id, single_file)
 
     def rejects(self) -> DataFrame:
-        return self.delivered().where(~F.col("accepted")).drop("accepted")
+        """Rejected rows of every generation, verbatim."""
+        return self.delivered(all_generations=True).where(~F.col("accepted")).drop("accepted")
 
     def read(self) -> DataFrame:
         rows = self.delivered().where(F.col("accepted")).drop("accepted")
@@ -242,7 +267,8 @@ class AnomalyTable(BatchLedger):
         return self.deliver(mark_anomalies(merge.as_stored_anomalies(anomalies)), batch_id, single_file)
 
     def rejects(self) -> DataFrame:
-        return self.delivered().where(~F.col("accepted")).drop("accepted")
+        """Rejected rows of every generation, verbatim."""
+        return self.delivered(all_generations=True).where(~F.col("accepted")).drop("accepted")
 
     def read(self) -> DataFrame:
         rows = self.delivered().where(F.col("accepted"))

@@ -113,3 +113,21 @@ def test_single_file_batches_commit_themselves(spark, scratch_dir):
     again = MonthlyTable(spark, f"{scratch_dir}/m")
     assert again.deliver_daily(daily, 2, single_file=True) is False
     assert _rows(again.read()) == {(2020, 1, "1", "0110", 2, 1, 1, 1), (2020, 3, "4", "0486", 3, 2, 2, 2)}
+
+
+def test_compaction_keeps_contents_and_refuses_old_batches(spark, scratch_dir):
+    for total_only in (False, True):
+        plain = _monthly(spark, f"{scratch_dir}/plain{total_only}", total_only)
+        packed = _monthly(spark, f"{scratch_dir}/packed{total_only}", total_only)
+        first = _daily(spark, (dt.date(2020, 1, 9), 2020, 1, "1", "0110", 3, 2, 2, 2),
+                       (dt.date(2020, 1, 9), 2020, 1, "O'DELL YARD", "0110", 1, 0, 0, 0))
+        later = _daily(spark, (dt.date(2020, 1, 10), 2020, 1, "1", "0110", 4, 4, 4, 4))
+        for table in (plain, packed):
+            table.deliver_daily(first, 0, single_file=True)
+        packed.compact()
+        assert packed.deliver_daily(first, 0, single_file=True) is False
+        for table in (plain, packed):
+            table.deliver_daily(later, 1, single_file=True)
+        assert _rows(packed.read()) == _rows(plain.read())
+        assert MonthlyTable(spark, f"{scratch_dir}/packed{total_only}").deliver_daily(first, 0) is False
+        assert [r["district"] for r in packed.rejects().collect()] == ["O'DELL YARD"]
