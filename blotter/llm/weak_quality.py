@@ -25,11 +25,13 @@ from blotter.llm.text_stats import text_counts
 
 TRAINING_DOCUMENTS = 4_000
 BUCKETS = 2**14
-# A document goes only if the scorer is this sure that it is bad.
-LEAST_SCORE = 0.3
+# A document goes if the scorer finds it less likely to be good than this.
+LEAST_SCORE = 0.5
 EM_ROUNDS = 100
 TRAINING_ROUNDS = 300
 GOOD, BAD, NOTHING = 1, 0, 2
+# Chances of a bad and of a good vote, if cast, on bad documents and on good ones.
+EXPECTED = ((0.25, 0.75), (0.001, 0.999))
 
 
 class TextProfile(NamedTuple):
@@ -60,9 +62,9 @@ def votes(text: TextProfile) -> tuple[int, ...]:
     """One vote per heuristic. Few words say little, so very short texts get votes on length and symbols alone."""
     long_enough = text.words >= 20
     return (
-        _vote(text.symbols, 0.02, 0.08),
-        _vote(text.repeats, 0.15, 0.3) if long_enough else NOTHING,
-        _vote(text.repeated_lines, 1, 3) if long_enough else NOTHING,
+        _vote(text.symbols, 0.03, 0.08),
+        _vote(text.repeats, 0.3, 0.4) if long_enough else NOTHING,
+        _vote(text.repeated_lines, 2, 3) if long_enough else NOTHING,
         _vote(abs(text.word_length - 5.5), 1.3, 2.0) if long_enough else NOTHING,
         _vote(text.capitals, 0.1, 0.3),
         BAD if text.words < 3 else GOOD if text.words >= 50 else NOTHING,
@@ -75,20 +77,24 @@ HEURISTICS = len(votes(profile(b"")))
 def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = EM_ROUNDS) -> np.ndarray:
     """Posterior probability that a document of each vote pattern is good, by expectation-maximisation.
 
-    Starts from the share of good among the votes cast. One pseudo-document per vote and class keeps
-    probabilities off 0 and 1.
+    A heuristic that votes nothing says nothing. Each looks for one kind of bad text and misses the others, so
+    good votes on bad documents are common and bad votes on good documents rare. The estimates start from that
+    assumption (``EXPECTED``) and keep it as evidence that weighs as much as all documents.
     """
-    cast = (patterns != NOTHING).sum(1)
-    good = ((patterns == GOOD).sum(1) + 0.5) / (cast + 1)
+    total = counts.sum()
+    tables = np.repeat(np.array(EXPECTED)[:, None, :], patterns.shape[1], axis=1)
+    share = 0.5
+    columns = np.arange(patterns.shape[1])
     for _ in range(rounds):
-        sides = []
-        for belief in (good, 1 - good):
-            weight = belief * counts
-            tables = np.array([np.bincount(column, weight, minlength=3) + 1 for column in patterns.T])
-            tables /= tables.sum(1, keepdims=True)
-            sides.append(np.log(weight.sum() + 1) + np.log(tables[np.arange(patterns.shape[1]), patterns]).sum(1))
-        good = 1 / (1 + np.exp(np.clip(sides[1] - sides[0], -50, 50)))
-    return good
+        chances = np.where(patterns == NOTHING, 1.0, tables[:, columns, np.minimum(patterns, 1)])
+        bad, good = np.log(chances).sum(2) + np.log([[1 - share], [share]])
+        beliefs = 1 / (1 + np.exp(np.clip(bad - good, -50, 50)))
+        for side, belief in enumerate((1 - beliefs, beliefs)):
+            cast = np.array([np.bincount(column, belief * counts, minlength=3)[:2] for column in patterns.T])
+            tables[side] = cast + total * np.array(EXPECTED[side])
+        tables /= tables.sum(2, keepdims=True)
+        share = (beliefs @ counts + 1) / (total + 2)
+    return beliefs
 
 
 def features(text: bytes, about: TextProfile) -> tuple[np.ndarray, np.ndarray]:
@@ -98,8 +104,9 @@ def features(text: bytes, about: TextProfile) -> tuple[np.ndarray, np.ndarray]:
     if len(data) > 2:
         codes = (data[:-2] | data[1:-1] << np.uint32(8) | data[2:] << np.uint32(16)) * np.uint32(2654435761)
         counts += np.sqrt(np.bincount(codes >> np.uint32(32 - 14), minlength=BUCKETS) / (len(data) - 2))
-    stats = (("words", np.log2(about.words + 1)), ("length", about.word_length), ("symbols", 20 * about.symbols),
-             ("lines", np.log2(about.repeated_lines + 1)), ("repeats", 10 * about.repeats), ("capitals", 10 * about.capitals))
+    stats = (("length", about.word_length if about.words >= 20 else 5),
+             ("symbols", 20 * about.symbols),
+             ("lines", np.log2(about.repeated_lines + 1)), ("repeats", 5 * about.repeats), ("capitals", 10 * about.capitals))
     for name, value in stats:
         counts[crc32(f"{name} {round(value)}".encode()) % BUCKETS] += 0.5
     buckets = np.flatnonzero(counts)
