@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.components import connected_components
@@ -38,6 +38,7 @@ WORDS = 4
 PERCENT = 85
 
 CHUNK_SHINGLES = 4_000_000
+MOST_LEVELS = 80  # up to some 10**14 shingles
 BATCH_SHINGLES = 2_000_000
 
 FILED_SCHEMA = "slot int, codes binary, documents binary, sizes binary, digests binary"
@@ -272,7 +273,10 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PER
 
     # Equal sets link without a search; the smallest document stands for them.
     equal = summary.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("node"))
-    members = equal.join(hoods.withColumnRenamed("component", "hood"), "node")
+    # Linked documents are of similar size, so each size level of a neighbourhood is searched by itself.
+    level = _level(F.col("n_shingles")), _level(F.floor(100 * F.col("n_shingles") / percent))
+    members = equal.join(hoods, "node").withColumn("level", F.explode(F.sequence(*level))).withColumn(
+        "hood", F.xxhash64("component", "level"))
     weights = members.groupBy("hood").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("weight"))
     members = staged(members.join(weights.where("members > 1"), "hood").select(
         "hood", "node", F.ceil(F.col("weight") / CHUNK_SHINGLES).cast("int").alias("parts")), "shingle-members")
@@ -292,6 +296,11 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PER
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def _level(size: Column) -> Column:
+    """``size_level`` as an expression."""
+    return F.size(F.filter(F.array(*(F.lit(largest_size(i)) for i in range(MOST_LEVELS))), lambda largest: largest < size))
+
+
 def _has_repeats(summary: DataFrame) -> bool:
     return not summary.groupBy("doc_id").count().where("count > 1").isEmpty()
 
