@@ -6,9 +6,9 @@ two parts, and neither compares all pairs or drops a link:
 1. *Neighbourhoods.* The shingle space is cut into more classes than two linked documents can
    differ in, so linked documents agree completely on the content of at least one class. Each
    document is filed under a signature of every class; documents under one signature belong to one
-   neighbourhood. A signature stands for several shingles at once, so a passage that many documents
-   share does not tie them together. Signatures are combined before the shuffle: of documents
-   filed alike in one batch, only the first travels on.
+   neighbourhood. Shingles of very common passages are left out of the signatures, except for documents that
+   consist of little else, so such passages don't tie documents together. Signatures are combined before
+   the shuffle: of documents filed alike in one batch, only the first travels on.
 2. *T-occurrence search* inside each neighbourhood (DivideSkip). A document needs at least
    T = 85 % of its shingles in common with a partner. Its T - 1 longest inverted lists are set aside;
    the short rest is heap-merged into candidates, and each candidate is looked up in the long lists
@@ -24,6 +24,7 @@ from __future__ import annotations
 import heapq
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,12 @@ CHUNK_SHINGLES = 4_000_000
 MOST_LEVELS = 80  # up to some 10**14 shingles
 BATCH_SHINGLES = 2_000_000
 
+# Shingles are counted in buckets by their leading bits, to find those in over a thousandth of all documents.
+COMMON_BITS = 20
+COMMON_BUCKETS, COMMON_SHIFT = 2**COMMON_BITS, np.uint64(64 - COMMON_BITS)
+COMMON_SHARE = 1000
+STRIPES = 64
+
 FILED_SCHEMA = "slot int, codes binary, documents binary, sizes binary, digests binary"
 MATCHED_SCHEMA = "doc_id long, leader long, n_shingles long, digest long"
 
@@ -66,32 +73,95 @@ def most_different(size: int, percent: int) -> int:
     return (100 - percent) * union // 100
 
 
-def signatures(codes: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+@lru_cache(maxsize=None)
+def class_count(level: int, percent: int) -> int:
+    """Into how many classes a level cuts the shingle space: as few as leave more with content than documents differ in.
+
+    Reckons with the smallest document filed at the level, whose shingles fall into classes by chance.
+    """
+    different, smallest = most_different(largest_size(level), percent), percent * (largest_size(level - 1) + 1) / 100
+    for classes in range(different + 1, 4 * different + 4):
+        empty = classes * np.exp(-smallest / classes)
+        if classes - empty - 2 * np.sqrt(empty) > different:
+            return classes
+    return 2 * different + 2
+
+
+def _class_codes(codes: np.ndarray, different: int, classes: int, base: np.uint64, with_empty: bool) -> tuple[np.ndarray, bool]:
+    """Signatures of the classes with content, and whether those are too few to rely on.
+
+    There are more than ``different`` classes, so linked documents agree on one. That one might be empty in both,
+    but only if neither has more than ``different`` classes with content.
+    """
+    numbers = ((codes >> np.uint64(32)) * np.uint64(classes)) >> np.uint64(32)
+    starts = np.flatnonzero(np.diff(numbers, prepend=np.uint64(2**40)))
+    own = numbers[starts]
+    found = mixed(np.add.reduceat(mixed(codes ^ base), starts) + own + base) if len(codes) else codes
+    few = len(starts) <= different
+    if few and with_empty:
+        empty = np.setdiff1d(np.arange(classes, dtype=np.uint64), own)
+        found = np.concatenate([found, mixed(empty + base + np.uint64(1 << 60))])
+    return found, few
+
+
+def signatures(codes: np.ndarray, percent: int = PERCENT, common: np.ndarray | None = None) -> np.ndarray:
     """One code per class of the shingle space, for each size level a linked document may be filed in.
 
-    With ``most_different`` at d there are more than d classes, so linked documents agree on one. That
-    one might be empty in both, but only if either has at most d classes with content; then the empty
-    classes are filed too.
+    ``common`` marks buckets of very common shingles. They are left out, which only lowers how much linked
+    documents differ. Documents with too little else are filed with all their shingles too.
     """
     size, found = len(codes), []
-    if not size:
-        return np.empty(0, np.uint64)
-    for level in range(size_level(size), size_level(100 * size // percent) + 1):
+    rare = codes if common is None else codes[~common[codes >> COMMON_SHIFT]]
+    for level in range(size_level(size), size_level(100 * size // percent) + 1) if size else ():
         different = most_different(largest_size(level), percent)
         if not different:
             continue  # such small documents link only if equal
-        classes = different + 2 + different // 16
-        numbers = ((codes >> np.uint64(32)) * np.uint64(classes)) >> np.uint64(32)
-        starts = np.flatnonzero(np.diff(numbers, prepend=np.uint64(2**40)))
-        own = numbers[starts]
-        base = np.uint64(level << 40)
-        found.append(mixed(np.add.reduceat(mixed(codes ^ base), starts) + own + base))
-        if len(starts) <= different:
-            empty = np.setdiff1d(np.arange(classes, dtype=np.uint64), own)
-            found.append(mixed(empty + base + np.uint64(1 << 60)))
+        filed, few = _class_codes(rare, different, class_count(level, percent), np.uint64(level << 40), False)
+        found.append(filed)
+        if few:
+            found.append(_class_codes(codes, different, class_count(level, percent), np.uint64((level << 40) + (1 << 50)), True)[0])
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
+def _sketching(words: int):
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, documents = np.zeros(COMMON_BUCKETS, np.int64), 0
+        for batch in batches:
+            documents += batch.num_rows
+            held = [shingle_codes(text.as_py(), words) for text in batch.column("text")]
+            counts += np.bincount((np.concatenate(held) >> COMMON_SHIFT).astype(np.int64), minlength=COMMON_BUCKETS)
+        if documents:
+            small = counts.astype(np.uint16 if counts.max() < 2**16 else np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(STRIPES), pa.int32()), pa.array([documents] * STRIPES, pa.int64()),
+                 pa.array([stripe.tobytes() for stripe in np.split(small, STRIPES)], pa.binary())], names=["stripe", "documents", "counts"])
+
+    return sketch
+
+
+def _add_stripes(table: pa.Table) -> pa.Table:
+    """Buckets of one stripe that hold more than their share and a thousandth of all documents."""
+    width, documents, total = COMMON_BUCKETS // STRIPES, 0, np.zeros(COMMON_BUCKETS // STRIPES, np.int64)
+    for count, data in zip(table.column("documents").to_pylist(), table.column("counts")):
+        documents += count
+        total += np.frombuffer(data.as_py(), np.uint16 if len(data.as_py()) == 2 * width else np.int64)
+    common = total > total.mean() + documents / COMMON_SHARE
+    return pa.table({"stripe": table.column("stripe").slice(0, 1), "common": pa.array([np.packbits(common).tobytes()], pa.binary())})
+
+
+def common_buckets(texts: DataFrame, words: int) -> np.ndarray:
+    """Which of ``COMMON_BUCKETS`` buckets of shingles hold one that very many documents share.
+
+    Counts all shingles of all documents. What reaches the Spark driver is one bit per bucket.
+    """
+    stripes = texts.mapInArrow(_sketching(words), "stripe int, documents long, counts binary").groupBy("stripe").applyInArrow(
+        _add_stripes, "stripe int, common binary").collect()
+    common = np.zeros((STRIPES, COMMON_BUCKETS // STRIPES), bool)
+    for stripe, bits in stripes:
+        common[stripe] = np.unpackbits(np.frombuffer(bits, np.uint8)).astype(bool)
+    return common.ravel()
+
+
 def _first_holders(codes: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each distinct code with its smallest document, and (document, smallest document) of the others."""
     if not len(codes):
@@ -107,7 +177,7 @@ def _first_holders(codes: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray
     return codes[starts], first, np.unique(np.column_stack([documents[other], leaders[other]]), axis=0)
 
 
-def _filing(words: int, percent: int, slots: int):
+def _filing(words: int, percent: int, slots: int, common: np.ndarray):
     """Batches of ``(doc_id, text)`` to signatures by slot, and document sizes, as packed arrays."""
     def file(codes: list, owners: list, summary: list) -> pa.RecordBatch:
         counts = np.array([len(c) for c in codes], np.int64)
@@ -131,7 +201,7 @@ def _filing(words: int, percent: int, slots: int):
                 shingles = shingle_codes(text.as_py(), words)
                 digest = mixed(np.add.reduce(mixed(shingles), keepdims=True) + np.uint64(len(shingles)))[0]
                 summary.append((doc_id, len(shingles), digest))
-                codes.append(signatures(shingles, percent))
+                codes.append(signatures(shingles, percent, common))
                 owners.append(doc_id)
                 held += len(codes[-1])
                 if held > BATCH_SHINGLES:
@@ -265,7 +335,7 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PER
     texts = documents.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     slots = shuffle_width(spark)
-    matched = staged(texts.mapInArrow(_filing(words, percent, slots), FILED_SCHEMA)
+    matched = staged(texts.mapInArrow(_filing(words, percent, slots, common_buckets(texts, words)), FILED_SCHEMA)
                      .repartitionById(slots, F.col("slot")).mapInArrow(_match, MATCHED_SCHEMA), "shingle-neighbours")
     summary = matched.where("leader is null").select("doc_id", "n_shingles", "digest")
     hoods = connected_components(matched.where("leader is not null").select(
