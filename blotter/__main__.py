@@ -53,7 +53,7 @@ def _process(spark: SparkSession, args: argparse.Namespace) -> None:
     monthly = MonthlyTable(spark, f"{args.results}/monthly", total_only=args.compat)
     anomalies = AnomalyTable(spark, f"{args.results}/anomalies")
     for table, stored in ((monthly, tables.stored_monthly), (anomalies, tables.stored_anomalies)):
-        if table.generation() is None:
+        if not table.initialised():
             table.start_generation(stored(spark, args.tables))
     queries = jobs.start_processor(spark, read_topic, dimension, monthly, anomalies, args.checkpoints, settings)
     if args.until_drained:

@@ -18,10 +18,10 @@ TRUE_TEXT = "True"
 # The label stored for a missing district or code.
 NULL_LABEL = "null"
 
-_ID = r"^\s*([0-9]+)(?:\.[0-9]+)?\s*$"
-_EVENT_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?))?Z?$"
-_COMPAT_INT = r"^\s*([+-]?[0-9]+)\s*$"
-_SURROUNDING_SPACE = r"^\s+|\s+$"
+_ID = r"^\s*([0-9]+)(?:\.[0-9]+)?\s*\z"
+_EVENT_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?))?Z?\z"
+_COMPAT_INT = r"^\s*([+-]?[0-9]+)\s*\z"
+_SURROUNDING_SPACE = r"^\s+|\s+\z"
 
 CODE_KEY_WIDTH = 4
 

@@ -79,18 +79,14 @@ def _export_enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 def rebuild_monthly_into(table: MonthlyTable, enriched: DataFrame) -> None:
     """Replace the monthly table's contents with statistics of ``enriched`` incidents."""
-    empty = enriched.sparkSession.createDataFrame([], table.base_schema())
-    table.start_generation(empty)
-    table.deliver_daily(stats.daily_stats(enriched), BATCH_ID)
+    table.replace_with(stats.daily_stats(enriched), BATCH_ID)
 
 
 def rebuild_anomalies_into(table: AnomalyTable, enriched: DataFrame,
                            days: int = windows.WINDOW_DAYS, percent: int = windows.THRESHOLD_PERCENT) -> None:
     """Replace the anomaly table's contents with the anomalies of ``enriched`` incidents."""
-    empty = enriched.sparkSession.createDataFrame([], table.base_schema())
-    table.start_generation(empty)
     found = windows.share_anomalies(windows.sliding_district_counts(enriched, days), percent)
-    table.deliver_anomalies(found, BATCH_ID)
+    table.replace_with(found, BATCH_ID)
 
 
 def history_monthly_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,9 +4,10 @@ A micro-batch sink may see the same batch twice: after a task retry, or
 when a job is killed after its write and restarted from its checkpoint. Each
 table here is a ledger of delivered batches plus commit records:
 
-``generations/``  one row per (re)initialisation of the table
+``generations/``  one row per replacement or compaction of the table
 ``base/``         rows a generation starts with, by ``generation``
-``data/``         rows delivered by a batch, by ``generation``/``batch_id``/``attempt``
+``folded/``       ranges of batch ids that a compaction has put into its base
+``data/``         rows delivered by a batch, by ``contents``/``batch_id``/``attempt``
 ``commits/``      one row per committed many-file attempt
 ``binding/``      the streaming checkpoint the table belongs to
 
@@ -15,16 +16,21 @@ as one file, which appears whole when its write job commits and so commits
 itself; a large batch is written in parallel and then committed by a row in
 ``commits/``. Readers use only committed attempts, and the earliest committed
 attempt of a batch id wins, so a batch is applied all or nothing, and a batch id already
-committed changes nothing. Nothing is ever overwritten or deleted; replacing
-the contents starts a new generation.
+committed changes nothing. Nothing is ever overwritten or deleted.
+
+Replacing the table starts new contents. A compaction starts a new generation of
+the same contents: writers that were open before go on delivering to them, and readers
+add every batch that the compaction has not folded.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,15 +38,25 @@ from blotter.operators import merge
 from blotter.operators.constraints import mark_anomalies, mark_monthly
 from blotter.operators.stats import MONTHLY_KEY, monthly_first_day, monthly_from_daily
 
-_COMMIT_SCHEMA = "generation STRING, batch_id LONG, attempt STRING, committed_at LONG"
-_GENERATION_SCHEMA = "generation STRING, created_at LONG"
+_COMMIT_SCHEMA = "contents STRING, batch_id LONG, attempt STRING, committed_at LONG"
+_GENERATION_SCHEMA = "generation STRING, contents STRING, created_at LONG"
+_FOLDED_SCHEMA = "generation STRING, first LONG, last LONG"
 _BINDING_SCHEMA = "checkpoint STRING, bound_at LONG"
 
 # Attempt name endings: written as one self-committing file, or as several files plus a commit row.
 _SINGLE_FILE = "-file"
 _MANY_FILES = "-parts"
-# Commit-row attempt name for batch ids folded into a generation's base by compaction.
-_ABSORBED = "absorbed"
+
+
+def id_ranges(ids: set[int]) -> list[tuple[int, int]]:
+    """Consecutive ids as (first, last); a stream's batch ids make one range."""
+    ranges: list[tuple[int, int]] = []
+    for i in sorted(ids):
+        if ranges and ranges[-1][1] == i - 1:
+            ranges[-1] = (ranges[-1][0], i)
+        else:
+            ranges.append((i, i))
+    return ranges
 
 
 class BatchLedger:
@@ -50,7 +66,7 @@ class BatchLedger:
         self.spark = spark
         self.path = path.rstrip("/")
         self.row_schema = row_schema
-        self._generation: str | None = None
+        self._current: tuple[str, str] | None = None
         self._committed: set[int] | None = None
 
     # -- small control tables ------------------------------------------------
@@ -66,44 +82,62 @@ class BatchLedger:
     def _append(self, name: str, rows: list[tuple], schema: str) -> None:
         self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{self.path}/{name}")
 
-    def generation(self) -> str | None:
-        """The current generation; read once, then kept by this writer."""
-        if self._generation is None:
+    def current(self) -> tuple[str, str]:
+        """The generation and its contents; read once, then kept by this object."""
+        if self._current is None:
             latest = self._read("generations", _GENERATION_SCHEMA).orderBy(
                 F.col("created_at").desc(), F.col("generation").desc()).limit(1).collect()
-            self._generation = latest[0]["generation"] if latest else None
-        return self._generation
+            if not latest:
+                raise RuntimeError(f"table {self.path} has not been initialised")
+            self._current = latest[0]["generation"], latest[0]["contents"]
+        return self._current
 
-    def start_generation(self, base: DataFrame, applied: set[int] | frozenset[int] = frozenset()) -> str:
-        """Start new contents: ``base`` rows and no delivered batches.
+    def initialised(self) -> bool:
+        return not self._read("generations", _GENERATION_SCHEMA).isEmpty()
 
-        ``applied`` batch ids count as already delivered in the new
-        generation (see ``compact``). The generation row is written last, so
-        readers never see a generation without its base.
-        """
+    def _write_base(self, base: DataFrame) -> str:
         gen = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         (base.select(*[F.col(f.name).cast(f.dataType) for f in self.base_schema().fields])
          .withColumn("generation", F.lit(gen))
          .write.mode("append").partitionBy("generation").parquet(f"{self.path}/base"))
-        if applied:
-            now = time.time_ns()
-            self._append("commits", [(gen, int(b), _ABSORBED, now) for b in sorted(applied)], _COMMIT_SCHEMA)
-        self._append("generations", [(gen, time.time_ns())], _GENERATION_SCHEMA)
-        self._generation, self._committed = gen, set(int(b) for b in applied)
+        return gen
+
+    def start_generation(self, base: DataFrame, first_batch: tuple[DataFrame, int] | None = None) -> str:
+        """Replace the table: ``base`` rows and, if given, one delivered batch (rows, batch id).
+
+        The generation row is written last. Until then, also after a failure, readers see the
+        former contents.
+        """
+        gen = self._write_base(base)
+        if first_batch:
+            self._write_batch(gen, *first_batch, single_file=False)
+        self._append("generations", [(gen, gen, time.time_ns())], _GENERATION_SCHEMA)
+        self._current, self._committed = (gen, gen), {int(first_batch[1])} if first_batch else set()
         return gen
 
     def compact(self) -> str:
-        """Fold the delivered batches into a new generation's base.
+        """Fold the batches delivered so far into a new generation's base.
 
-        Reads then cost the table's size instead of the stream's history. The
-        applied batch ids move along, so a late replay of an old batch is
-        still refused. Earlier generations stay on storage untouched.
+        Reads then merge the table's size instead of the stream's history. Batches that arrive
+        meanwhile or later, from any writer, stay outside the fold and are read in addition.
         """
-        gen = self.generation()
-        if gen is None:
-            raise RuntimeError(f"table {self.path} has not been initialised")
-        self.is_committed(-1, gen)
-        return self.start_generation(self.read(), frozenset(self._committed))
+        self._current = None
+        _, contents = self.current()
+        folded = {r["batch_id"] for r in self.commits().select("batch_id").collect()}
+        gen = self._write_base(self.read(upto=folded))
+        if folded:
+            self._append("folded", [(gen, *span) for span in id_ranges(folded)], _FOLDED_SCHEMA)
+        self._append("generations", [(gen, contents, time.time_ns())], _GENERATION_SCHEMA)
+        self._current = gen, contents
+        return gen
+
+    def _unfolded(self) -> Column:
+        """Whether a batch is still outside the current base."""
+        spans = self._read("folded", _FOLDED_SCHEMA).where(F.col("generation") == self.current()[0]).collect()
+        inside = F.lit(False)
+        for span in spans:
+            inside = inside | F.col("batch_id").between(span["first"], span["last"])
+        return ~inside
 
     def base_schema(self) -> T.StructType:
         return self.row_schema
@@ -119,35 +153,38 @@ class BatchLedger:
 
     # -- batches -------------------------------------------------------------
 
-    def _data(self) -> DataFrame:
+    def _data(self, all_contents: bool = False) -> DataFrame:
         schema = T.StructType([*self.row_schema.fields,
-                               T.StructField("generation", T.StringType()),
+                               T.StructField("contents", T.StringType()),
                                T.StructField("batch_id", T.LongType()),
                                T.StructField("attempt", T.StringType())])
+        root = f"{self.path}/data"
+        folder = root if all_contents else f"{root}/contents={self.current()[1]}"
         try:
-            return self.spark.read.schema(schema).parquet(f"{self.path}/data")
+            return self.spark.read.schema(schema).option("basePath", root).parquet(folder)
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return self.spark.createDataFrame([], schema)
             raise
 
-    def commits(self) -> DataFrame:
-        """The winning attempt per (generation, batch_id): the earliest committed one.
+    def commits(self, all_contents: bool = False) -> DataFrame:
+        """The winning attempt per (contents, batch_id): the earliest committed one.
 
         An attempt written as one file commits itself: the file becomes
         visible whole when its write job commits. An attempt written as
         several files commits with its row in ``commits/``.
         """
-        single = (self._data().select("generation", "batch_id", "attempt").distinct()
+        single = (self._data(all_contents).select("contents", "batch_id", "attempt").distinct()
                   .where(F.col("attempt").endswith(_SINGLE_FILE)))
-        recorded = self._read("commits", _COMMIT_SCHEMA).select("generation", "batch_id", "attempt")
-        return single.unionByName(recorded).groupBy("generation", "batch_id").agg(F.min("attempt").alias("attempt"))
+        recorded = self._read("commits", _COMMIT_SCHEMA).select("contents", "batch_id", "attempt")
+        if not all_contents:
+            recorded = recorded.where(F.col("contents") == self.current()[1])
+        return single.unionByName(recorded).groupBy("contents", "batch_id").agg(F.min("attempt").alias("attempt"))
 
-    def is_committed(self, batch_id: int, generation: str) -> bool:
+    def is_committed(self, batch_id: int) -> bool:
         """Whether the batch id is applied; committed attempts are read once per writer."""
         if self._committed is None:
-            c = self.commits().where(F.col("generation") == generation)
-            self._committed = {r["batch_id"] for r in c.select("batch_id").collect()}
+            self._committed = {r["batch_id"] for r in self.commits().select("batch_id").collect()}
         return int(batch_id) in self._committed
 
     def deliver(self, rows: DataFrame, batch_id: int, single_file: bool = False) -> bool:
@@ -158,41 +195,41 @@ class BatchLedger:
         batch costs one Spark job. Large batches are written in parallel and
         committed by a record appended after the write.
         """
-        gen = self.generation()
-        if gen is None:
-            raise RuntimeError(f"table {self.path} has not been initialised")
-        if self.is_committed(batch_id, gen):
+        _, contents = self.current()
+        if self.is_committed(batch_id):
             return False
+        self._write_batch(contents, rows, batch_id, single_file)
+        self._committed.add(int(batch_id))
+        return True
+
+    def _write_batch(self, contents: str, rows: DataFrame, batch_id: int, single_file: bool) -> None:
         attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}" + (_SINGLE_FILE if single_file else _MANY_FILES)
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.row_schema.fields])
         if single_file:
             out = out.repartition(1)
-        target = f"{self.path}/data/generation={gen}/batch_id={int(batch_id)}/attempt={attempt}"
+        target = f"{self.path}/data/contents={contents}/batch_id={int(batch_id)}/attempt={attempt}"
         out.write.mode("errorifexists").parquet(target)
         if not single_file:
-            self._append("commits", [(gen, int(batch_id), attempt, time.time_ns())], _COMMIT_SCHEMA)
-        self._committed.add(int(batch_id))
-        return True
+            self._append("commits", [(contents, int(batch_id), attempt, time.time_ns())], _COMMIT_SCHEMA)
 
     def base(self) -> DataFrame:
-        gen = self.generation()
         schema = T.StructType([*self.base_schema().fields, T.StructField("generation", T.StringType())])
-        try:
-            b = self.spark.read.schema(schema).parquet(f"{self.path}/base")
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                b = self.spark.createDataFrame([], schema)
-            else:
-                raise
-        return b.where(F.col("generation") == F.lit(gen)).drop("generation")
+        return self.spark.read.schema(schema).parquet(f"{self.path}/base").where(
+            F.col("generation") == F.lit(self.current()[0])).drop("generation")
+
+    def delivered(self, all_contents: bool = False, upto: set[int] | None = None) -> DataFrame:
+        """Committed rows outside the current base (or of all contents), with their ``batch_id``.
 
-    def delivered(self, all_generations: bool = False) -> DataFrame:
-        """Committed rows of the current generation (or of all), with their ``batch_id``."""
-        d = self._data()
-        if not all_generations:
-            d = d.where(F.col("generation") == F.lit(self.generation()))
-        return d.join(self.commits(), ["generation", "batch_id", "attempt"], "left_semi").drop(
-            "generation", "attempt")
+        ``upto`` limits them to these batch ids.
+        """
+        d = self._data(all_contents)
+        if not all_contents:
+            d = d.where(self._unfolded())
+        if upto is not None:
+            spans = [F.col("batch_id").between(first, last) for first, last in id_ranges(upto)]
+            d = d.where(reduce(or_, spans, F.lit(False)))
+        return d.join(self.commits(all_contents), ["contents", "batch_id", "attempt"], "left_semi").drop(
+            "contents", "attempt")
 
 
 _MONTHLY_BASE = T.StructType([
@@ -239,12 +276,16 @@ class MonthlyTable(BatchLedger):
         """Check daily rows against the table's constraints and deliver them as one batch."""
         return self.deliver(mark_monthly(daily), batch_id, single_file)
 
+    def replace_with(self, daily: DataFrame, batch_id: int) -> None:
+        """Replace the whole table with the statistics of daily rows, in one step for readers."""
+        self.start_generation(self.spark.createDataFrame([], self.base_schema()), (mark_monthly(daily), batch_id))
+
     def rejects(self) -> DataFrame:
-        """Rejected rows of every generation, verbatim."""
-        return self.delivered(all_generations=True).where(~F.col("accepted")).drop("accepted")
+        """Rejected rows of all contents, verbatim."""
+        return self.delivered(all_contents=True).where(~F.col("accepted")).drop("accepted")
 
-    def read(self) -> DataFrame:
-        rows = self.delivered().where(F.col("accepted")).drop("accepted")
+    def read(self, upto: set[int] | None = None) -> DataFrame:
+        rows = self.delivered(upto=upto).where(F.col("accepted")).drop("accepted")
         if self.total_only:
             new = monthly_first_day(rows, order=F.struct("batch_id", "day"))
             merged = merge.merge_monthly_total_only(self.base(), new)
@@ -266,12 +307,17 @@ class AnomalyTable(BatchLedger):
         """Check rows against the table's constraints and deliver them as one batch."""
         return self.deliver(mark_anomalies(merge.as_stored_anomalies(anomalies)), batch_id, single_file)
 
+    def replace_with(self, anomalies: DataFrame, batch_id: int) -> None:
+        """Replace the whole table with these anomaly windows, in one step for readers."""
+        self.start_generation(self.spark.createDataFrame([], self.base_schema()),
+                              (mark_anomalies(merge.as_stored_anomalies(anomalies)), batch_id))
+
     def rejects(self) -> DataFrame:
-        """Rejected rows of every generation, verbatim."""
-        return self.delivered(all_generations=True).where(~F.col("accepted")).drop("accepted")
+        """Rejected rows of all contents, verbatim."""
+        return self.delivered(all_contents=True).where(~F.col("accepted")).drop("accepted")
 
-    def read(self) -> DataFrame:
-        rows = self.delivered().where(F.col("accepted"))
+    def read(self, upto: set[int] | None = None) -> DataFrame:
+        rows = self.delivered(upto=upto).where(F.col("accepted"))
         first = rows.groupBy(*merge.ANOMALY_KEY).agg(
             F.min_by(F.struct("total", "fbi", "percent"), F.col("batch_id")).alias("_r"))
         new = first.select(*merge.ANOMALY_KEY, "_r.total", "_r.fbi", "_r.percent")

@@ -52,6 +52,30 @@ def test_monthly_merge_is_exact_once_and_keeps_text(spark):
     assert [r["district"] for r in table.read_rejects().collect()] == ["O'DELL YARD"]
 
 
+def test_broken_batch_record_raises_and_later_rejects_are_kept_whole(spark):
+    day, long_name = dt.date(2020, 1, 9), "x" * 5000
+    table = DatabaseTable(spark, _db(), "monthly_stats", "monthly")
+    table.create()
+    for batch_id in (0, 1):
+        assert table.deliver(spark.createDataFrame([(day, 2020, 1, long_name, "0110", 3, 2, 2, 2)], DAILY), batch_id) is True
+    assert [(r["district"], r["batch_id"]) for r in table.read_rejects().orderBy("batch_id").collect()] == [
+        (long_name, 0), (long_name, 1)]
+    table.applied = "MISSING_TABLE"
+    with pytest.raises(Exception, match="MISSING_TABLE"):
+        table.deliver(spark.createDataFrame([(day, 2020, 1, "1", "0110", 3, 2, 2, 2)], DAILY), 2)
+
+
+def test_postgresql_merges_on_conflict(spark):
+    table = DatabaseTable(spark, _db(), "monthly_stats", "monthly")
+    table.dialect = "postgresql"
+    [statement] = table._merge_sql("STAGE_X")
+    assert statement.endswith('ON CONFLICT ("year", "month", "district", "category") DO UPDATE SET '
+                              '"total" = MONTHLY_STATS."total" + EXCLUDED."total", '
+                              '"domestic" = MONTHLY_STATS."domestic" + EXCLUDED."domestic", '
+                              '"arrested" = MONTHLY_STATS."arrested" + EXCLUDED."arrested", '
+                              '"fbi" = MONTHLY_STATS."fbi" + EXCLUDED."fbi"')
+
+
 def test_total_only_merge(spark):
     table = DatabaseTable(spark, _db(), "monthly_stats", "monthly", total_only=True)
     table.create(spark.createDataFrame([(2020, 1, "1", "0110", 2, 1, 1, 1)], STORED))

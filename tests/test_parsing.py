@@ -72,3 +72,9 @@ def test_share_and_threshold_edges(spark):
     assert [r["over40"] for r in rows] == [False, True, False, True, False, True]
     assert rows[1]["over55"] is False and rows[2]["over7"] is False
     assert rows[4]["pct"] is None and rows[4]["pct_f"] is None
+
+
+def test_final_line_end_is_not_part_of_a_value(spark):
+    frame = spark.createDataFrame([("2022-03-05\n",), ("2022-03-05T10:00:00\r",), ("2022-03-05",)], "text string")
+    parsed = [r[0] is not None for r in frame.select(P.parse_event_time(F.col("text"))).collect()]
+    assert parsed == [False, False, True]

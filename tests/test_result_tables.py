@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.sinks.result_tables import AnomalyTable, MonthlyTable
 
@@ -58,10 +59,9 @@ def test_uncommitted_attempt_is_invisible(spark, scratch_dir):
     table = _monthly(spark, f"{scratch_dir}/m")
     # Rows written by an attempt that died before its commit record.
     orphan = _daily(spark, (dt.date(2020, 3, 9), 2020, 3, "4", "0486", 9, 9, 9, 9))
-    from pyspark.sql import functions as F
-    (orphan.withColumn("accepted", F.lit(True)).withColumn("generation", F.lit(table.generation()))
+    (orphan.withColumn("accepted", F.lit(True)).withColumn("contents", F.lit(table.current()[1]))
      .withColumn("batch_id", F.lit(3).cast("long")).withColumn("attempt", F.lit("dead"))
-     .write.mode("append").partitionBy("generation", "batch_id", "attempt").parquet(f"{scratch_dir}/m/data"))
+     .write.mode("append").partitionBy("contents", "batch_id", "attempt").parquet(f"{scratch_dir}/m/data"))
     assert _rows(table.read()) == {(2020, 1, "1", "0110", 2, 1, 1, 1)}
     table.deliver_daily(_daily(spark, (dt.date(2020, 3, 9), 2020, 3, "4", "0486", 1, 0, 0, 0)), 3)
     assert (2020, 3, "4", "0486", 1, 0, 0, 0) in _rows(table.read())
@@ -131,3 +131,29 @@ def test_compaction_keeps_contents_and_refuses_old_batches(spark, scratch_dir):
         assert _rows(packed.read()) == _rows(plain.read())
         assert MonthlyTable(spark, f"{scratch_dir}/packed{total_only}").deliver_daily(first, 0) is False
         assert [r["district"] for r in packed.rejects().collect()] == ["O'DELL YARD"]
+
+
+def test_batches_of_an_open_writer_survive_compaction(spark, scratch_dir):
+    day = dt.date(2020, 3, 9)
+    writer = _monthly(spark, f"{scratch_dir}/m")
+    writer.deliver_daily(_daily(spark, (day, 2020, 3, "4", "0486", 1, 0, 0, 0)), 0)
+    other = MonthlyTable(spark, f"{scratch_dir}/m")
+    other.compact()
+    assert writer.deliver_daily(_daily(spark, (day, 2020, 3, "4", "0486", 10, 0, 0, 0)), 1) is True
+    MonthlyTable(spark, f"{scratch_dir}/m").compact()
+    assert writer.deliver_daily(_daily(spark, (day, 2020, 3, "4", "0486", 100, 0, 0, 0)), 2) is True
+    fresh = MonthlyTable(spark, f"{scratch_dir}/m")
+    expected = {(2020, 1, "1", "0110", 2, 1, 1, 1), (2020, 3, "4", "0486", 111, 0, 0, 0)}
+    assert _rows(fresh.read()) == _rows(writer.read()) == _rows(other.read()) == expected
+    assert [fresh.deliver_daily(_daily(spark, (day, 2020, 3, "4", "0486", 1, 0, 0, 0)), i) for i in range(3)] == [False] * 3
+
+
+def test_failed_replacement_leaves_the_old_contents(spark, scratch_dir):
+    table = _monthly(spark, f"{scratch_dir}/m")
+    daily = _daily(spark, (dt.date(2020, 3, 9), 2020, 3, "4", "0486", 3, 2, 2, 2))
+    broken = daily.withColumn("total", F.raise_error(F.lit("made to fail")).cast("long"))
+    with pytest.raises(Exception, match="made to fail"):
+        table.replace_with(broken, 0)
+    assert _rows(MonthlyTable(spark, f"{scratch_dir}/m").read()) == {(2020, 1, "1", "0110", 2, 1, 1, 1)}
+    table.replace_with(daily, 0)
+    assert _rows(MonthlyTable(spark, f"{scratch_dir}/m").read()) == {(2020, 3, "4", "0486", 3, 2, 2, 2)}
