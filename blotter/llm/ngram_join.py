@@ -39,6 +39,7 @@ WORDS = 4
 PERCENT = 85
 
 CHUNK_SHINGLES = 4_000_000
+HEAP_ENTRIES = 500
 MOST_LEVELS = 80  # up to some 10**14 shingles
 BATCH_SHINGLES = 2_000_000
 
@@ -237,26 +238,15 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield rows(pairs[:, 0], pairs[:, 1], None, None)
 
 
-class _Groups:
-    """Union-find over positions, counting how many groups are left."""
+def _merged(lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of ascending lists in order, each once, and how many lists hold it.
 
-    def __init__(self, labels: np.ndarray):
-        self.parent = np.unique(labels, return_index=True)[1][np.unique(labels, return_inverse=True)[1]].tolist()
-        self.left = len(set(self.parent))
-
-    def root(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = self.parent[self.parent[i]]
-            i = self.parent[i]
-        return i
-
-    def join(self, i: int, j: int) -> bool:
-        i, j = self.root(i), self.root(j)
-        if i == j:
-            return False
-        self.parent[max(i, j)] = min(i, j)
-        self.left -= 1
-        return True
+    A heap merges few entries faster than an array sort, which takes over for many.
+    """
+    if sum(map(len, lists)) > HEAP_ENTRIES:
+        return np.unique(np.concatenate(lists), return_counts=True)
+    found = Counter(heapq.merge(*(x.tolist() for x in lists)))
+    return np.array([*found], np.int64), np.array([*found.values()], np.int64)
 
 
 def divide_skip_links(sets: list[np.ndarray], labels: np.ndarray, percent: int = PERCENT) -> list[tuple[int, int]]:
@@ -274,25 +264,32 @@ def divide_skip_links(sets: list[np.ndarray], labels: np.ndarray, percent: int =
     begins = np.concatenate([[0], np.cumsum(lengths)])
     places = lists[order] * len(sets) + members  # ascending, for lookups of (list, set)
     offsets = np.concatenate([[0], np.cumsum(sizes)])
-    groups, links = _Groups(labels), []
+    groups = np.unique(labels, return_inverse=True)[1]
+    left, links = len(np.unique(groups)), []
     for query in range(len(sets)):
-        if groups.left == 1:
+        if left == 1:
             break
         size = int(sizes[query])
         own = lists[offsets[query]:offsets[query + 1]]
         own = own[np.argsort(lengths[own], kind="stable")]
         short = size - (-(-percent * size // 100) - 1)
-        merged = heapq.merge(*(members[begins[i]:begins[i + 1]].tolist() for i in own[:short] if lengths[i] > 1))
+        inverted = (members[begins[i]:begins[i + 1]] for i in own[:short] if lengths[i] > 1)
+        # Only later sets of other groups can add a link.
+        others, counts = _merged([x[(x > query) & (groups[x] != groups[query])] for x in inverted])
         long_lists = own[short:]
-        for other, count in Counter(merged).items():
-            low, high = sorted((size, int(sizes[other])))
-            if other <= query or 100 * low < percent * high or groups.root(other) == groups.root(query):
+        # Overlap that a pair of these sizes needs, and whether the long lists can still supply it.
+        needed = -(-percent * (size + sizes[others]) // (100 + percent))
+        open_pairs = (counts + len(long_lists) >= needed) & (np.minimum(size, sizes[others]) >= needed)
+        for other, count, least in zip(*(x[open_pairs].tolist() for x in (others, counts, needed))):
+            if groups[other] == groups[query]:
                 continue
             if len(long_lists):
                 wanted = long_lists * len(sets) + other
                 at = np.minimum(np.searchsorted(places, wanted), len(places) - 1)
                 count += int(np.count_nonzero(places[at] == wanted))
-            if 100 * count >= percent * (low + high - count) and groups.join(query, other):
+            if count >= least:
+                groups[groups == groups[other]] = groups[query]
+                left -= 1
                 links.append((query, other))
     return links
 
