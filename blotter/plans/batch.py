@@ -223,7 +223,3 @@ def monthly_report(spark: SparkSession, folder: str) -> DataFrame:
 def anomaly_report(spark: SparkSession, folder: str) -> DataFrame:
     """The whole anomaly table ordered by window start (ties by end, district)."""
     return tables.stored_anomalies(spark, folder).orderBy("day_start", "day_end", "district")
-
-
-def order_monthly(rows: DataFrame) -> DataFrame:
-    return rows.orderBy(F.col("year"), F.col("month"), F.col("district"), F.col("category"))

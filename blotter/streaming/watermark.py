@@ -89,9 +89,3 @@ def late_rows(incidents: DataFrame, days: int = windows.WINDOW_DAYS,
     emitted = emission_triggers(trigger_watermarks(incidents, delay_seconds), ends, delay_seconds)
     missed = candidates.join(checked_broadcast(emitted), "end").where(F.col("emitted_in") < F.col("trigger"))
     return missed.select(*LATE_COLUMNS)
-
-
-def emitted_windows(incidents: DataFrame, window_ends: DataFrame,
-                    delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
-    """Window ends with the trigger that emits them (see ``emission_triggers``)."""
-    return emission_triggers(trigger_watermarks(incidents, delay_seconds), window_ends, delay_seconds)
