@@ -85,6 +85,22 @@ def monthly_district_totals(enriched: DataFrame) -> DataFrame:
     return labelled.groupBy(F.year("ts").alias("year"), F.month("ts").alias("month"), "district").agg(*_counts())
 
 
+def reconciled_district(label: Column) -> Column:
+    """The number a district label spells, without leading zeros; other labels verbatim.
+
+    ``8``, ``08``, ``8.0`` and `` 8`` are all ``8``.
+    """
+    number = F.regexp_extract(label, r"^\s*0*([0-9]+?)(?:\.0)?\s*\z", 1)
+    return F.when(number != "", number).otherwise(label)
+
+
+def district_reconciled_monthly(monthly: DataFrame) -> DataFrame:
+    """Monthly statistics with all spellings of a district in one row, listed in ``spellings``."""
+    return monthly.withColumnRenamed("district", "spelling").groupBy(
+        "year", "month", reconciled_district(F.col("spelling")).alias("district"), "category",
+    ).agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS], F.array_sort(F.collect_set("spelling")).alias("spellings"))
+
+
 def monthly_index_share(district_totals: DataFrame) -> DataFrame:
     """Index-offence and arrest shares per district and month, in percent."""
     return district_totals.select(

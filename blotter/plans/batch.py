@@ -117,6 +117,11 @@ def monthly_district_totals(spark: SparkSession, folder: str) -> DataFrame:
     return stats.monthly_district_totals(_enriched(spark, folder))
 
 
+def district_reconciled_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly statistics with the spellings of one district brought together."""
+    return stats.district_reconciled_monthly(monthly_stats(spark, folder))
+
+
 def monthly_index_share(spark: SparkSession, folder: str) -> DataFrame:
     """Index-offence and arrest shares per district and month."""
     return stats.monthly_index_share(monthly_district_totals(spark, folder))
@@ -198,6 +203,11 @@ def duplicate_id_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_id_report(_incidents_with_text(spark, folder))
 
 
+def incident_register(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest version of every incident, so that resends and corrections count once."""
+    return quality.incident_register(enrich(_incidents_with_text(spark, folder), code_dimension(spark, folder)))
+
+
 def district_spelling_report(spark: SparkSession, folder: str) -> DataFrame:
     """Raw district spellings with incident counts, to reconcile variants."""
     return quality.district_spelling_report(parsed_incidents(spark, folder))

@@ -171,6 +171,15 @@ MONTHLY_DISTRICT_TOTALS_SQL = with_parsing("""SELECT year, month, district,
        CAST(sum(arrested) AS BIGINT) AS arrested, CAST(sum(fbi) AS BIGINT) AS fbi
 FROM monthly GROUP BY 1, 2, 3""")
 
+DISTRICT_RECONCILED_MONTHLY_SQL = with_parsing("""SELECT year, month,
+       CASE WHEN regexp_matches(district, '^\\s*[0-9]+(\\.0)?\\s*$')
+            THEN coalesce(nullif(ltrim(regexp_extract(district, '([0-9]+)', 1), '0'), ''), '0')
+            ELSE district END AS district,
+       category, CAST(sum(total) AS BIGINT) AS total, CAST(sum(domestic) AS BIGINT) AS domestic,
+       CAST(sum(arrested) AS BIGINT) AS arrested, CAST(sum(fbi) AS BIGINT) AS fbi,
+       list_sort(list(DISTINCT monthly.district)) AS spellings
+FROM monthly GROUP BY 1, 2, 3, 4""")
+
 MONTHLY_INDEX_SHARE_SQL = with_parsing("""SELECT year, month, district, total, fbi,
        CASE WHEN total > 0 THEN fbi * 100.0 / total END AS index_percent,
        CASE WHEN total > 0 THEN arrested * 100.0 / total END AS arrest_percent
@@ -235,6 +244,17 @@ DUPLICATE_ID_REPORT_SQL = with_parsing("""SELECT id, count(*) AS messages, count
        count(DISTINCT value) > 1 AS conflicting
 FROM incidents WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2""")
 
+INCIDENT_REGISTER_SQL = with_parsing("""SELECT id, "partition", "offset", ts, code, arrest, domestic, district, index_code,
+       messages, versions, first_reported, last_reported
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS place
+  FROM enriched WHERE id IS NOT NULL
+) JOIN (
+  SELECT id, count(*) AS messages, count(DISTINCT value) AS versions,
+         min("timestamp") AS first_reported, max("timestamp") AS last_reported
+  FROM incidents GROUP BY id
+) USING (id) WHERE place = 1""")
+
 DISTRICT_SPELLING_REPORT_SQL = with_parsing("""SELECT coalesce(district, 'null') AS district, count(*) AS incidents,
        CASE WHEN regexp_matches(district, '^\\s*[0-9]+(\\.0)?\\s*$')
             THEN TRY_CAST(regexp_extract(district, '([0-9]+)', 1) AS INTEGER) END AS number,

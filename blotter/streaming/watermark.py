@@ -1,4 +1,4 @@
-"""What the event-time watermark costs: incidents dropped as late, per window.
+"""What the event-time watermark costs: incidents dropped as late.
 
 Given incidents tagged with the micro-batch (trigger) that delivered them,
 this batch job reconstructs the watermark timeline of the streaming queries:
@@ -6,66 +6,44 @@ this batch job reconstructs the watermark timeline of the streaming queries:
 * the watermark at a trigger's start is the latest event time of earlier
   triggers minus the delay (unset before any event time);
 * a window is emitted in the first trigger whose starting watermark is at or
-  past its end, or after the last trigger if the final watermark reaches it;
-* an incident misses a window containing it when that window was emitted in
-  an earlier trigger than its own.
+  past its end;
+* an incident misses a window containing it when an earlier trigger emitted
+  it, that is when the previous trigger's watermark had reached its end.
 
-Per-trigger and per-window-end tables have one row per trigger or per day,
-so the timeline is small however many incidents there are; the incidents
-themselves are only filtered and joined to it.
+The timeline has one row per trigger. Incidents are joined to it and filtered
+before anything is expanded into windows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import parsing as P
 from blotter.operators import windows
-from blotter.operators.enrich import checked_broadcast
 
 WATERMARK_DELAY_SECONDS = 3600
 
 LATE_COLUMNS = ["partition", "offset", "query", "window_start", "ts", "district"]
 
 
-def trigger_watermarks(incidents: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
-    """One row per trigger: ``trigger`` and ``watermark``, the watermark at its start.
+def with_closed_until(incidents: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+    """Incidents with ``closed_until``: windows ending by then no longer take them.
 
     ``incidents`` has ``trigger`` (ascending delivery order) and ``ts``. Every
-    trigger counts, also one whose incidents all lack an event time. The
-    running maximum runs over one row per trigger.
+    trigger counts, also one whose incidents all lack an event time.
+    ``closed_until`` is the watermark at the previous trigger's start, NULL while
+    that is unset. The running maximum runs over one row per trigger.
     """
     per_trigger = incidents.groupBy("trigger").agg(F.max("ts").alias("max_ts"))
-    earlier = Window.orderBy("trigger").rowsBetween(Window.unboundedPreceding, -1)
-    return per_trigger.select(
-        "trigger",
-        (F.max("max_ts").over(earlier) - F.make_interval(secs=F.lit(delay_seconds))).alias("watermark"),
-        "max_ts",
-    )
-
+    before_previous = Window.orderBy("trigger").rowsBetween(Window.unboundedPreceding, -2)
+    closed = per_trigger.select("trigger", (
+        F.max("max_ts").over(before_previous) - F.make_interval(secs=F.lit(delay_seconds))).alias("closed_until"))
+    return incidents.join(closed, "trigger", "left")
 
-def emission_triggers(watermarks: DataFrame, window_ends: DataFrame,
-                      delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
-    """For each distinct window ``end``: ``emitted_in``, the trigger that emits it.
 
-    Windows reached only by the final watermark are emitted after the last
-    trigger (``last + 1``); windows it does not reach are never emitted and
-    get no row. Watermarks never decrease, so a sweep over ends and
-    watermarks in time order finds, for each end, the first trigger whose
-    watermark is at or past it.
-    """
-    last = watermarks.agg(F.max("trigger").alias("last"), F.max("max_ts").alias("final_ts"))
-    final = last.select((F.col("last") + 1).alias("trigger"),
-                        (F.col("final_ts") - F.make_interval(secs=F.lit(delay_seconds))).alias("watermark"))
-    marks = watermarks.select("trigger", "watermark").unionByName(final).where(F.col("watermark").isNotNull())
-    events = marks.select(F.col("watermark").alias("at"), F.lit(1).alias("kind"), "trigger").unionByName(
-        window_ends.select(F.col("end").alias("at"), F.lit(0).alias("kind"),
-                           F.lit(None).cast("long").alias("trigger")))
-    following = Window.orderBy("at", "kind").rowsBetween(0, Window.unboundedFollowing)
-    swept = events.select("at", "kind", F.min("trigger").over(following).alias("emitted_in"))
-    return swept.where((F.col("kind") == 0) & F.col("emitted_in").isNotNull()).select(
-        F.col("at").alias("end"), "emitted_in")
+def _closed(end_day: Column) -> Column:
+    return F.coalesce(end_day.cast("timestamp") <= F.col("closed_until"), F.lit(False))
 
 
 def late_rows(incidents: DataFrame, days: int = windows.WINDOW_DAYS,
@@ -75,17 +53,31 @@ def late_rows(incidents: DataFrame, days: int = windows.WINDOW_DAYS,
     ``incidents`` has ``partition``, ``offset``, ``trigger``, ``ts`` and ``district``.
     """
     days = windows.check_window_days(days)
-    timed = incidents.where(F.col("ts").isNotNull()).select(
-        "partition", "offset", "trigger", "ts", P.label(F.col("district")).alias("district"),
-        F.to_date("ts").alias("day"))
-    daily = timed.select("*", F.lit("daily").alias("query"), F.col("day").alias("window_start"),
-                         F.date_add("day", 1).alias("end_day"))
-    sliding = timed.select(
-        "*", F.lit("sliding").alias("query"),
-        F.explode(F.sequence(F.date_sub("day", days - 1), F.col("day"))).alias("window_start"),
-    ).withColumn("end_day", F.date_add("window_start", days))
-    candidates = daily.unionByName(sliding).withColumn("end", F.col("end_day").cast("timestamp"))
-    ends = candidates.select("end").distinct()
-    emitted = emission_triggers(trigger_watermarks(incidents, delay_seconds), ends, delay_seconds)
-    missed = candidates.join(checked_broadcast(emitted), "end").where(F.col("emitted_in") < F.col("trigger"))
-    return missed.select(*LATE_COLUMNS)
+    slim = incidents.select("partition", "offset", "trigger", "ts", P.label(F.col("district")).alias("district"),
+                            F.to_date("ts").alias("day"))
+    # The first window to close on an incident, of either query, ends with its day.
+    late = with_closed_until(slim, delay_seconds).where(_closed(F.date_add("day", 1)))
+    starts = F.filter(F.sequence(F.date_sub("day", days - 1), F.col("day")),
+                      lambda start: _closed(F.date_add(start, days)))
+    missed = F.concat(F.array(F.struct(F.lit("daily").alias("query"), F.col("day").alias("window_start"))),
+                      F.transform(starts, lambda start: F.struct(F.lit("sliding").alias("query"),
+                                                                 start.alias("window_start"))))
+    return late.select("*", F.inline(missed)).select(*LATE_COLUMNS)
+
+
+def late_cost_by_district(enriched: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+    """Per month and district: all incidents and index offences, and those the daily query drops as late.
+
+    ``enriched`` are enriched incidents with their ``trigger``. Incidents without an event time are left out.
+    """
+    index = P.is_index_offence(F.col("index_code"))
+    slim = enriched.select("trigger", "ts", F.col("id").isNotNull().alias("counted"), index.alias("index"),
+                           P.label(F.col("district")).alias("district"))
+    flagged = with_closed_until(slim, delay_seconds).where(F.col("ts").isNotNull()).withColumn(
+        "late", _closed(F.date_add(F.to_date("ts"), 1)))
+    return flagged.groupBy(F.year("ts").alias("year"), F.month("ts").alias("month"), "district").agg(
+        F.count_if("counted").alias("total"),
+        F.count_if("index").alias("fbi"),
+        F.count_if(F.col("late") & F.col("counted")).alias("late_total"),
+        F.count_if(F.col("late") & F.col("index")).alias("late_fbi"),
+    )

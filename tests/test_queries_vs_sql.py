@@ -38,6 +38,8 @@ CASES = {
                                      batch_sql.RESULT_CONSTRAINTS_ANOMALIES_SQL),
     "unknown_code_report": (batch.unknown_code_report, batch_sql.UNKNOWN_CODE_REPORT_SQL),
     "duplicate_id_report": (batch.duplicate_id_report, batch_sql.DUPLICATE_ID_REPORT_SQL),
+    "incident_register": (batch.incident_register, batch_sql.INCIDENT_REGISTER_SQL),
+    "district_reconciled_monthly": (batch.district_reconciled_monthly, batch_sql.DISTRICT_RECONCILED_MONTHLY_SQL),
     "district_spelling_report": (batch.district_spelling_report, batch_sql.DISTRICT_SPELLING_REPORT_SQL),
     "arrival_lag_by_day": (batch.arrival_lag_by_day, batch_sql.ARRIVAL_LAG_BY_DAY_SQL),
     "topic_partition_summary": (batch.topic_partition_summary, batch_sql.TOPIC_PARTITION_SUMMARY_SQL),
