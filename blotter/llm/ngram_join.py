@@ -48,6 +48,8 @@ COMMON_BITS = 20
 COMMON_BUCKETS, COMMON_SHIFT = 2**COMMON_BITS, np.uint64(64 - COMMON_BITS)
 COMMON_SHARE = 1000
 STRIPES = 64
+# Bits that mark the documents with neighbours: 8 MB in all, whatever the size of the collection.
+MARKS = 2**26
 
 FILED_SCHEMA = "slot int, codes binary, documents binary, sizes binary, digests binary"
 MATCHED_SCHEMA = "doc_id long, leader long, n_shingles long, digest long"
@@ -294,11 +296,11 @@ def divide_skip_links(sets: list[np.ndarray], labels: np.ndarray, percent: int =
     return links
 
 
-def _solving(percent: int):
+def _solving(words: int, percent: int):
     def solve(table: pa.Table) -> pa.Table:
         table = table.sort_by("node")
         nodes = table.column("node").to_numpy()
-        sets = [np.frombuffer(codes.as_py(), np.uint64) for codes in table.column("codes")]
+        sets = [shingle_codes(text.as_py(), words) for text in table.column("text")]
         links = divide_skip_links(sets, table.column("label").to_numpy(), percent)
         pairs = nodes[np.array(links, np.int64).reshape(-1, 2)]
         return pa.table({"a": pa.array(pairs[:, 0], pa.int64()), "b": pa.array(pairs[:, 1], pa.int64())})
@@ -306,18 +308,24 @@ def _solving(percent: int):
     return solve
 
 
-def _coding(words: int):
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = pa.array([shingle_codes(text.as_py(), words).tobytes() for text in batch.column("text")], pa.binary())
-            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(batch.num_columns - 1)), codes],
-                                             names=[*batch.schema.names[:-1], "codes"])
+def _marked(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The texts of all ``members`` and, where two documents share a mark, of few others.
+
+    Spares most texts the shuffle to their neighbourhoods. In a collection with more members than marks it spares none.
+    """
+    def mark(doc_id: str) -> Column:
+        return F.pmod(F.xxhash64(doc_id), F.lit(MARKS)) + 1
 
-    return code
+    marks = members.select(mark("node").alias("mark")).groupBy(F.bitmap_bucket_number("mark").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits"))
+    position = F.bitmap_bit_position(mark("doc_id"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return texts.join(F.broadcast(marks), F.bitmap_bucket_number(mark("doc_id")) == F.col("bucket")).where(
+        F.getbit(byte, (position % 8).cast("int")) == 1).select(*texts.columns)
 
 
-def _links(parts: DataFrame, percent: int) -> DataFrame:
-    return parts.groupBy("hood", "part").applyInArrow(_solving(percent), "a long, b long")
+def _links(parts: DataFrame, words: int, percent: int) -> DataFrame:
+    return parts.groupBy("hood", "part").applyInArrow(_solving(words, percent), "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -348,15 +356,13 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PER
     members = staged(members.join(weights.where("members > 1"), "hood").select(
         "hood", "node", F.ceil(F.col("weight") / CHUNK_SHINGLES).cast("int").alias("parts")), "shingle-members")
     own_part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    coded = (members.join(texts.dropDuplicates(["doc_id"]) if _has_repeats(summary) else texts,
-                          F.col("node") == F.col("doc_id"))
-             .select("hood", own_part.alias("part"), "parts", "node", F.col("node").alias("label"), "text")
-             .mapInArrow(_coding(words), "hood long, part int, parts int, node long, label long, codes binary"))
-    if not members.where("parts > 1").isEmpty():
-        coded = staged(coded, "shingle-sets")
-        links = _split_links(coded, percent)
+    wanted = _marked(texts, members)
+    placed = members.join(wanted.dropDuplicates(["doc_id"]) if _has_repeats(summary) else wanted, F.col("node") == F.col("doc_id")).select(
+        "hood", own_part.alias("part"), "parts", "node", F.col("node").alias("label"), "text")
+    if members.where("parts > 1").isEmpty():
+        links = _links(placed, words, percent)
     else:
-        links = _links(coded, percent)
+        links = _split_links(staged(placed, "shingle-texts"), words, percent)
     same = summary.join(equal, ["digest", "n_shingles"]).select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     groups = connected_components(links.unionByName(same))
     return summary.join(groups, F.col("doc_id") == F.col("node"), "left").select(
@@ -372,22 +378,22 @@ def _has_repeats(summary: DataFrame) -> bool:
     return not summary.groupBy("doc_id").count().where("count > 1").isEmpty()
 
 
-def _split_links(coded: DataFrame, percent: int) -> DataFrame:
+def _split_links(placed: DataFrame, words: int, percent: int) -> DataFrame:
     """Links of neighbourhoods dealt over several parts, and of all others.
 
     The smallest node of a neighbourhood joins every part, so near copies of it connect at once. Nodes that stay apart then meet part by part: each is copied to the pairs of parts it belongs to.
     """
-    pivots = coded.where("parts > 1").groupBy("hood").agg(F.min("node").alias("pivot"))
-    spread = (coded.join(pivots, "hood").where("node = pivot")
-              .select("hood", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"), "parts", "node", "label", "codes")
-              .where("other <> part").select("hood", F.col("other").alias("part"), "parts", "node", "label", "codes"))
-    first = staged(_links(coded.unionByName(spread), percent), "shingle-links")
+    pivots = placed.where("parts > 1").groupBy("hood").agg(F.min("node").alias("pivot"))
+    spread = (placed.join(pivots, "hood").where("node = pivot")
+              .select("hood", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"), "parts", "node", "label", "text")
+              .where("other <> part").select("hood", F.col("other").alias("part"), "parts", "node", "label", "text"))
+    first = staged(_links(placed.unionByName(spread), words, percent), "shingle-links")
     groups = connected_components(first).withColumnRenamed("node", "known")
-    labelled = coded.where("parts > 1").join(groups, F.col("node") == F.col("known"), "left").withColumn(
+    labelled = placed.where("parts > 1").join(groups, F.col("node") == F.col("known"), "left").withColumn(
         "label", F.coalesce("component", "node"))
     apart = labelled.groupBy("hood").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     pairs = (labelled.join(apart, "hood", "left_semi")
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("other <> part")
              .select("hood", (F.least("part", "other") * F.col("parts") + F.greatest("part", "other")).alias("part"),
-                     "node", "label", "codes"))
-    return first.unionByName(_links(pairs, percent))
+                     "node", "label", "text"))
+    return first.unionByName(_links(pairs, words, percent))
