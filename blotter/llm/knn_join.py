@@ -8,6 +8,7 @@ holds. Then:
    closest members, and per query group the radius.
 2. The summaries bound how far the k-th neighbour of any query of a group can be. A data vector is
    copied to a group only if its distance from the group's pivot leaves a chance to be that near.
+   Small groups travel together, so a vector that several of them need is copied once for all.
 3. Groups are solved in blocks of queries and data, and the block winners are merged per query.
 
 Bounds use floating point with a margin; scores are exact integers.
@@ -29,7 +30,7 @@ SCALE = 256
 # Pivots come from the rows with the smallest hash of their id; any choice gives exact results.
 PIVOTS = 16
 DATA_BLOCK = 50_000
-QUERY_BLOCK = 5_000
+QUERY_BLOCK = 50_000
 MARGIN = 1e-6
 # Up to this absolute sum of products, float64 arithmetic on whole numbers is exact.
 EXACT = 2.0**53
@@ -85,8 +86,8 @@ def _placing(width: int, largest: float, pivots: np.ndarray, is_query: bool) ->
 PLACED_SCHEMA = "vec_id long, vector array<long>, cell int, near double, away array<double>"
 
 
-def _reaches(placed: DataFrame, queries: DataFrame, pivots: np.ndarray, largest: float, top: int) -> dict[int, float]:
-    """Per query group, how far from its pivot a data vector may lie and still be a neighbour.
+def _reaches(placed: DataFrame, queries: DataFrame, pivots: np.ndarray, largest: float, top: int) -> tuple[dict[int, float], dict[int, int]]:
+    """Per query group, how far from its pivot a data vector may lie and still be a neighbour; and the group's queries.
 
     Reads ``top + 1`` distances per cell and one radius per group: a query may be among its own closest.
     """
@@ -95,12 +96,26 @@ def _reaches(placed: DataFrame, queries: DataFrame, pivots: np.ndarray, largest:
                .where(F.col("place") <= top + 1).select("cell", "near").collect())
     lift = np.sqrt(np.maximum(largest - np.square(pivots).sum(1), 0))
     between = _distances(pivots, lift, pivots, lift)
-    reaches = {}
-    for cell, radius in queries.groupBy("cell").agg(F.max("near")).collect():
+    reaches, sizes = {}, {}
+    for cell, radius, sizes[cell] in queries.groupBy("cell").agg(F.max("near"), F.count("*")).orderBy("cell").collect():
         bounds = sorted(radius + between[cell, row["cell"]] + row["near"] for row in summary)
         neighbour = bounds[top] if len(bounds) > top else np.inf
         reaches[cell] = (radius + neighbour) * (1 + MARGIN) + MARGIN
-    return reaches
+    return reaches, sizes
+
+
+def shared_trips(sizes: dict[int, int], most: int) -> tuple[dict[int, int], list[int]]:
+    """Which groups travel together, as a trip per group, and how many query blocks every trip has.
+
+    Groups share a trip as long as their queries fit into one block of ``most``; a larger group has several blocks.
+    """
+    trips, loads = {}, []
+    for group, size in sizes.items():
+        if not loads or loads[-1] + size > most:
+            loads.append(0)
+        loads[-1] += size
+        trips[group] = len(loads) - 1
+    return trips, [-(-load // most) for load in loads]
 
 
 def best_rows(scores: np.ndarray, top: int) -> np.ndarray:
@@ -152,21 +167,28 @@ def top_by_inner_product(vectors: DataFrame, is_query: Column, top: int = TOP, s
 
     placed = whole.mapInArrow(_placing(width, largest, centres, False), PLACED_SCHEMA)
     queries = whole.where(is_query).mapInArrow(_placing(width, largest, centres, True), PLACED_SCHEMA)
-    reaches = _reaches(placed, queries, centres, largest, top)
-
+    reaches, sizes = _reaches(placed, queries, centres, largest, top)
+    trips, query_blocks = shared_trips(sizes, QUERY_BLOCK)
     data_blocks = -(-count // DATA_BLOCK) or 1
-    query_blocks = -(-whole.where(is_query).count() // QUERY_BLOCK) or 1
-    reach = F.array(*[F.lit(float(reaches.get(i, -1.0))) for i in range(len(centres))])
-    groups = F.filter(F.sequence(F.lit(0), F.lit(len(centres) - 1)), lambda i: F.get("away", i) <= F.get(reach, i))
 
-    def blocks(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    def by_position(values: list, kind: str) -> Column:
+        return F.array(*map(F.lit, values)).cast(f"array<{kind}>")
+
+    def numbers(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), count - 1))
+
+    trip_of = by_position([trips.get(i, -1) for i in range(len(centres))], "int")
+    blocks = F.get(by_position(query_blocks, "int"), F.col("trip"))
+    reach = by_position([float(reaches.get(i, -1.0)) for i in range(len(centres))], "double")
+    reached = F.filter(F.sequence(F.lit(0), F.lit(len(centres) - 1)), lambda i: F.get("away", i) <= F.get(reach, i))
 
-    copies = (placed.withColumn("cell", F.explode(groups)).withColumn("query_block", blocks(query_blocks))
+    copies = (placed.withColumn("trip", F.explode(F.array_distinct(F.transform(reached, lambda i: F.get(trip_of, i)))))
+              .withColumn("query_block", numbers(blocks))
               .withColumn("data_block", F.pmod(F.xxhash64("vec_id"), F.lit(data_blocks)).cast("int")))
-    asked = (queries.withColumn("query_block", F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int"))
-             .withColumn("data_block", blocks(data_blocks)))
-    keys = ["cell", "query_block", "data_block"]
+    asked = (queries.withColumn("trip", F.get(trip_of, F.col("cell")))
+             .withColumn("query_block", F.pmod(F.xxhash64("vec_id"), blocks).cast("int"))
+             .withColumn("data_block", numbers(F.lit(data_blocks))))
+    keys = ["trip", "query_block", "data_block"]
     found = (asked.select(*keys, "vec_id", "vector").groupBy(*keys)
              .cogroup(copies.select(*keys, "vec_id", "vector").groupBy(*keys))
              .applyInArrow(_searching(width, top), "query_id long, vec_id long, score long"))

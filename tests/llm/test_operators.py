@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.llm import ngram_join
+from blotter.llm import knn_join, ngram_join
 from blotter.llm.byte_tokens import byte_tokenizer, vocabulary_path
 from blotter.llm.components import connected_components
 from blotter.llm.knn_join import top_by_inner_product
@@ -105,7 +105,15 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {**{i: 0 for i in range(21)}, **{i: 100 for i in range(100, 130)}}
 
 
-def test_top_k_equals_brute_force_with_ties_and_odd_vectors(spark):
+def test_small_query_groups_travel_together_and_large_ones_are_split():
+    assert knn_join.shared_trips({0: 3, 2: 4, 5: 2, 7: 25, 9: 1}, 10) == ({0: 0, 2: 0, 5: 0, 7: 1, 9: 2}, [1, 3, 1])
+    assert knn_join.shared_trips({}, 10) == ({}, [])
+
+
+@pytest.mark.parametrize("block", [knn_join.QUERY_BLOCK, 4])
+def test_top_k_equals_brute_force_with_ties_and_odd_vectors(spark, monkeypatch, block):
+    monkeypatch.setattr(knn_join, "QUERY_BLOCK", block)
+    monkeypatch.setattr(knn_join, "DATA_BLOCK", 20 * block)
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(300, 8)).round(1)
     vectors[40:90] = vectors[0]
