@@ -4,7 +4,7 @@
 2. Expectation-maximisation estimates how often each heuristic votes what on good and on bad documents. Votes
    are counted per pattern over the whole collection first; there are at most ``3 ** heuristics`` patterns, so the
    model sees every document through a small table.
-3. The model's posterior labels train a linear scorer over hashed features of the text: its three-byte
+3. Which class explains a document's votes better is its label, however rare bad documents are. The labels train a linear scorer over hashed features of the text: its three-byte
    sequences and its rounded statistics. Training uses at most ``TRAINING_DOCUMENTS`` documents, half of each class,
    chosen by a hash of their id. The scorer then judges every document.
 """
@@ -32,6 +32,8 @@ TRAINING_ROUNDS = 300
 GOOD, BAD, NOTHING = 1, 0, 2
 # Chances of a bad and of a good vote, if cast, on bad documents and on good ones.
 EXPECTED = ((0.25, 0.75), (0.001, 0.999))
+# How many documents of each class these chances weigh as much as, in a collection of any size.
+EXPECTED_WEIGHT = 100
 
 
 class TextProfile(NamedTuple):
@@ -75,26 +77,26 @@ HEURISTICS = len(votes(profile(b"")))
 
 
 def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = EM_ROUNDS) -> np.ndarray:
-    """Posterior probability that a document of each vote pattern is good, by expectation-maximisation.
+    """Probability that a document of each vote pattern is good if both classes are as common, by expectation-maximisation.
 
     A heuristic that votes nothing says nothing. Each looks for one kind of bad text and misses the others, so
     good votes on bad documents are common and bad votes on good documents rare. The estimates start from that
-    assumption (``EXPECTED``) and keep it as evidence that weighs as much as all documents.
+    assumption (``EXPECTED``) and keep it as evidence of a fixed weight, which many documents outweigh. The share of
+    bad documents matters for the estimates only: in the result it would turn all rare junk into good documents.
     """
-    total = counts.sum()
     tables = np.repeat(np.array(EXPECTED)[:, None, :], patterns.shape[1], axis=1)
     share = 0.5
     columns = np.arange(patterns.shape[1])
     for _ in range(rounds):
         chances = np.where(patterns == NOTHING, 1.0, tables[:, columns, np.minimum(patterns, 1)])
-        bad, good = np.log(chances).sum(2) + np.log([[1 - share], [share]])
-        beliefs = 1 / (1 + np.exp(np.clip(bad - good, -50, 50)))
+        bad, good = np.log(chances).sum(2)
+        beliefs = 1 / (1 + np.exp(np.clip(bad - good + np.log((1 - share) / share), -50, 50)))
         for side, belief in enumerate((1 - beliefs, beliefs)):
             cast = np.array([np.bincount(column, belief * counts, minlength=3)[:2] for column in patterns.T])
-            tables[side] = cast + total * np.array(EXPECTED[side])
+            tables[side] = cast + EXPECTED_WEIGHT * np.array(EXPECTED[side])
         tables /= tables.sum(2, keepdims=True)
-        share = (beliefs @ counts + 1) / (total + 2)
-    return beliefs
+        share = (beliefs @ counts + 1) / (counts.sum() + 2)
+    return 1 / (1 + np.exp(np.clip(bad - good, -50, 50)))
 
 
 def features(text: bytes, about: TextProfile) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +117,7 @@ def features(text: bytes, about: TextProfile) -> tuple[np.ndarray, np.ndarray]:
 
 def train_scorer(examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, rounds: int = TRAINING_ROUNDS,
                  decay: float = 1e-4) -> np.ndarray:
-    """Weights per bucket, then a bias, of a logistic model fitted to probabilities as labels."""
+    """Weights per bucket, then a bias, of a logistic model fitted to labels, 1 for good and 0 for bad."""
     rows = np.repeat(np.arange(len(examples)), [len(buckets) for buckets, _ in examples])
     buckets = np.concatenate([b for b, _ in examples]) if examples else np.empty(0, np.int64)
     values = np.concatenate([v for _, v in examples]) if examples else np.empty(0)
@@ -172,7 +174,7 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 
 def vote_posteriors(voted: DataFrame) -> dict[int, float]:
-    """Probability of good per vote pattern; reads one count per pattern, at most ``3 ** HEURISTICS``."""
+    """``fit_votes`` per vote pattern; reads one count per pattern, at most ``3 ** HEURISTICS``."""
     counted = sorted((row["pattern"], row["count"]) for row in voted.groupBy("pattern").count().collect())
     if not counted:
         return {}
@@ -182,12 +184,13 @@ def vote_posteriors(voted: DataFrame) -> dict[int, float]:
 
 
 def fit_scorer(documents: DataFrame, training: int = TRAINING_DOCUMENTS) -> np.ndarray:
-    """The scorer's weights, learned from posterior labels of at most ``training`` documents."""
+    """The scorer's weights, learned from the labels of at most ``training`` documents."""
     spark, texts = documents.sparkSession, _texts(documents)
     voted = staged(texts.mapInArrow(_voting, "doc_id long, pattern int"), "quality-votes")
     posteriors = spark.createDataFrame(list(vote_posteriors(voted).items()), "pattern int, good double")
-    labelled = voted.dropDuplicates(["doc_id"]).join(F.broadcast(posteriors), "pattern").select("doc_id", "good")
-    sides = [labelled.where(side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(training // 2) for side in ("good >= 0.5", "good < 0.5")]
+    labelled = voted.dropDuplicates(["doc_id"]).join(F.broadcast(posteriors), "pattern").select(
+        "doc_id", F.round("good").alias("good"))
+    sides = [labelled.where(side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(training // 2) for side in ("good = 1", "good = 0")]
     chosen = staged(sides[0].unionByName(sides[1]), "quality-examples")  # at most ``training`` rows
     examples = texts.join(F.broadcast(chosen), "doc_id").mapInArrow(_featuring, "good double, buckets array<int>, values array<float>")
     fitted = examples.repartition(1).mapInArrow(_training, "weights array<double>").collect()

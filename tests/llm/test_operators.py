@@ -246,3 +246,12 @@ def test_classifier_finds_held_out_junk(spark):
     assert sum(result[i] for i in range(300)) >= 297
     assert sum(result[i] for i in range(300, 380)) <= 4
     assert classify_quality(documents(spark, [])).count() == 0
+
+
+def test_classifier_finds_rare_junk(spark):
+    rng = random.Random(9)
+    texts = [" ".join(words(rng, rng.randrange(60, 120))) for _ in range(1996)]
+    texts += [" ".join(f"{w}%" for w in words(rng, 80)) for _ in range(4)]
+    result = {r["doc_id"]: r["kept"] for r in classify_quality(documents(spark, texts)).collect()}
+    assert not any(result[i] for i in range(1996, 2000))
+    assert sum(result[i] for i in range(1996)) >= 1990
