@@ -1,7 +1,8 @@
 """Quality rules: fixed limits on repetition and length, then robust outlier rejection.
 
-Each document becomes a vector of four transformed counts (typical word length,
-share of symbols, repeated lines, share of repeated words). Per language and
+Each document becomes a vector of five transformed counts (typical word length,
+share of symbols, repeated lines, share of repeated words, share of words equal
+to the word before). Per language and
 source, a minimum-covariance-determinant estimate gives the centre and spread of
 the closest three quarters of the documents, and a document is rejected when its
 Mahalanobis distance from that centre exceeds ``MAX_DISTANCE``.
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.staging import staged
-from blotter.llm.text_stats import text_counts
+from blotter.llm.text_stats import stuttered_words, text_counts
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -36,23 +37,23 @@ STEPS = 4
 MAX_DISTANCE = 6.0
 
 UNIT = 1024
-STATISTICS = ("length", "symbols", "lines", "repeats")
+STATISTICS = ("length", "symbols", "lines", "repeats", "stutters")
 # Spread below which a difference has no meaning for quality, per statistic. Most documents hold no
 # symbol and no repeated line, so the plain covariance would have no inverse. A text with one repeated
 # line whose repeated words stay within the rule above stays within the distance too.
-LEAST_SPREAD = (0.05, 0.05, 0.3, 0.12)
+LEAST_SPREAD = (0.05, 0.05, 0.3, 0.12, 0.08)
 PAIRS = tuple(combinations_with_replacement(range(len(STATISTICS)), 2))
 # Short texts have few words to average: each text is read together with 50 words of five letters.
 PRIOR_WORDS, PRIOR_LENGTH = 50, 5
 
 COUNTS_SCHEMA = ("doc_id long, lang string, source string, n_words long, word_chars long, n_symbols long, "
-                 "n_dup_lines long, n_repeat_words long")
+                 "n_dup_lines long, n_repeat_words long, n_stutters long")
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts = [text_counts(text.as_py()) for text in batch.column("text")]
-        columns = [pa.array(column, pa.int64()) for column in zip(*counts)] or [pa.array([], pa.int64())] * 5
+        counts = [(*text_counts(text), stuttered_words(text)) for text in batch.column("text").to_pylist()]
+        columns = [pa.array(column, pa.int64()) for column in zip(*counts)] or [pa.array([], pa.int64())] * 6
         yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(3)), *columns],
                                          names=[part.split()[0] for part in COUNTS_SCHEMA.split(", ")])
 
@@ -72,6 +73,7 @@ def _vector() -> list[Column]:
         F.sqrt(F.col("n_symbols") / F.col("word_chars")),
         F.log1p(F.col("n_dup_lines")),
         F.sqrt(F.col("n_repeat_words") / F.col("n_words")),
+        F.sqrt(F.col("n_stutters") / F.col("n_words")),
     )
     return [F.round(value * UNIT).cast("long").alias(name) for name, value in zip(STATISTICS, values)]
 
@@ -92,15 +94,18 @@ def _start(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def trimming_factor(share: float, size: int = len(STATISTICS)) -> float:
-    """What the covariance of the closest ``share`` of normal data of even dimension must be multiplied by."""
-    def below(x: float, half: int) -> float:
-        return 1 - math.exp(-x / 2) * sum((x / 2) ** i / math.factorial(i) for i in range(half))
+    """What the covariance of the closest ``share`` of normal data must be multiplied by."""
+    def below(x: float, dimension: int) -> float:
+        """Distribution function of chi-square."""
+        tail = (i / 2 for i in range(dimension % 2, dimension, 2))
+        return (math.erf(math.sqrt(x / 2)) if dimension % 2 else 1) - math.exp(-x / 2) * sum(
+            (x / 2) ** i / math.gamma(i + 1) for i in tail)
 
     low, high = 0.0, 200.0
     for _ in range(80):
         middle = (low + high) / 2
-        low, high = (middle, high) if below(middle, size // 2) < share else (low, middle)
-    return share / below(low, size // 2 + 1)
+        low, high = (middle, high) if below(middle, size) < share else (low, middle)
+    return share / below(low, size + 2)
 
 
 def _estimate(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

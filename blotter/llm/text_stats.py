@@ -6,6 +6,8 @@ which is how ``bytes.split()`` divides UTF-8 text, so all work is on bytes.
 
 from __future__ import annotations
 
+from operator import eq
+
 import numpy as np
 
 WINDOW = 8
@@ -43,6 +45,12 @@ def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
     return int(np.count_nonzero(np.cumsum(edges[:-1])))
 
 
+def stuttered_words(text: bytes | None) -> int:
+    """How many words equal the word before them."""
+    words = (text or b"").split()
+    return sum(map(eq, words, words[1:]))
+
+
 def text_counts(text: bytes | None) -> tuple[int, int, int, int, int]:
     """(words, word characters, symbols, repeated lines, repeated words) of a text; all 0 for None.
 

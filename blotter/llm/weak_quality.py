@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.staging import staged
-from blotter.llm.text_stats import text_counts
+from blotter.llm.text_stats import stuttered_words, text_counts
 
 TRAINING_DOCUMENTS = 4_000
 BUCKETS = 2**14
@@ -45,6 +45,7 @@ class TextProfile(NamedTuple):
     repeated_lines: int
     repeats: float
     capitals: float
+    stutters: float
 
 
 CAPITALS = bytes(range(65, 91))
@@ -53,7 +54,8 @@ CAPITALS = bytes(range(65, 91))
 def profile(text: bytes) -> TextProfile:
     words, characters, symbols, lines, repeats = text_counts(text)
     return TextProfile(words, characters / max(words, 1), symbols / max(characters, 1), lines, repeats / max(words, 1),
-                       (len(text) - len(text.translate(None, CAPITALS))) / max(len(text), 1))
+                       (len(text) - len(text.translate(None, CAPITALS))) / max(len(text), 1),
+                       stuttered_words(text) / max(words, 1))
 
 
 def _vote(value: float, good_below: float, bad_above: float) -> int:
@@ -69,6 +71,7 @@ def votes(text: TextProfile) -> tuple[int, ...]:
         _vote(text.repeated_lines, 2, 3) if long_enough else NOTHING,
         _vote(abs(text.word_length - 5.5), 1.3, 2.0) if long_enough else NOTHING,
         _vote(text.capitals, 0.1, 0.3),
+        _vote(text.stutters, 0.1, 0.2) if long_enough else NOTHING,
         BAD if text.words < 3 else GOOD if text.words >= 50 else NOTHING,
     )
 
@@ -108,7 +111,8 @@ def features(text: bytes, about: TextProfile) -> tuple[np.ndarray, np.ndarray]:
         counts += np.sqrt(np.bincount(codes >> np.uint32(32 - 14), minlength=BUCKETS) / (len(data) - 2))
     stats = (("length", about.word_length if about.words >= 20 else 5),
              ("symbols", 20 * about.symbols),
-             ("lines", np.log2(about.repeated_lines + 1)), ("repeats", 5 * about.repeats), ("capitals", 10 * about.capitals))
+             ("lines", np.log2(about.repeated_lines + 1)), ("repeats", 5 * about.repeats), ("capitals", 10 * about.capitals),
+             ("stutters", 5 * about.stutters))
     for name, value in stats:
         counts[crc32(f"{name} {round(value)}".encode()) % BUCKETS] += 0.5
     buckets = np.flatnonzero(counts)

@@ -65,6 +65,14 @@ def test_quality_rules_reject_outliers_and_keep_plain_texts(spark):
     assert judge_quality(documents(spark, [])).count() == 0
 
 
+def test_stuttering_texts_are_outliers_and_low_quality(spark):
+    rng = random.Random(10)
+    texts = [" ".join(words(rng, rng.randrange(60, 120))) for _ in range(200)]
+    texts += [" ".join(w for w in words(rng, 12) for _ in range(5 + i)) for i in range(3)]
+    for operator in (judge_quality, classify_quality):
+        assert [r["doc_id"] for r in operator(documents(spark, texts)).where("not kept").orderBy("doc_id").collect()] == [200, 201, 202]
+
+
 def linked_groups(texts, size, percent):
     """Groups by comparing every two documents."""
     sets = []
