@@ -7,6 +7,9 @@ source, a minimum-covariance-determinant estimate gives the centre and spread of
 the closest three quarters of the documents, and a document is rejected when its
 Mahalanobis distance from that centre exceeds ``MAX_DISTANCE``.
 
+A few documents can't tell which of them is the outlier. So each estimate is blended with that of the
+whole language, and that one with the estimate of all documents, by the number of documents.
+
 The estimate runs over all documents as concentration steps: measure every
 document against the current centre and spread, keep the closest share, estimate
 again. Each step is one aggregation that combines before the shuffle, so a source
@@ -35,6 +38,9 @@ MAX_REPEATED_PERCENT = 30
 CLOSEST_SHARE = 0.75
 STEPS = 4
 MAX_DISTANCE = 6.0
+# How many documents of its own outweigh the estimate that a group leans on. Far below this, an outlier that is a
+# third of its group, or all of it, would set the spread it is measured by.
+LEAN = 100
 
 UNIT = 1024
 STATISTICS = ("length", "symbols", "lines", "repeats", "stutters")
@@ -42,6 +48,8 @@ STATISTICS = ("length", "symbols", "lines", "repeats", "stutters")
 # symbol and no repeated line, so the plain covariance would have no inverse. A text with one repeated
 # line whose repeated words stay within the rule above stays within the distance too.
 LEAST_SPREAD = (0.05, 0.05, 0.3, 0.12, 0.08)
+# Groups of scope 0 are sources of a language, of scope 1 languages, of scope 2 all documents.
+GROUP = ("scope", "lang", "source")
 PAIRS = tuple(combinations_with_replacement(range(len(STATISTICS)), 2))
 # Short texts have few words to average: each text is read together with 50 words of five letters.
 PRIOR_WORDS, PRIOR_LENGTH = 50, 5
@@ -90,7 +98,7 @@ def _start(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         quartiles = np.array([np.stack(frame[name]) for name in STATISTICS], float).reshape(len(STATISTICS), -1, 3) / UNIT
         spread = (quartiles[:, :, 2] - quartiles[:, :, 0]) / 1.349
         frame["model"] = [_inverse(quartiles[:, i, 1], np.diag(spread[:, i] ** 2)) for i in range(len(frame))]
-        yield frame[["lang", "source", "n", "model"]]
+        yield frame[[*GROUP, "n", "model"]]
 
 
 def trimming_factor(share: float, size: int = len(STATISTICS)) -> float:
@@ -120,10 +128,37 @@ def _estimate(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 square[i, j] = square[j, i] = row[f"square_{i}{j}"] / row["inside"] / UNIT**2
             models.append(_inverse(centre, factor * (square - np.outer(centre, centre))))
         frame["model"] = models
-        yield frame[["lang", "source", "n", "model"]]
+        yield frame[[*GROUP, "n", "model"]]
+
+
+def _leaning(own: np.ndarray, n: int, larger: np.ndarray, centred: tuple[str, ...] = STATISTICS) -> np.ndarray:
+    """A model blended with that of a larger group; statistics not in ``centred`` keep their own centre."""
+    size = len(STATISTICS)
+
+    def covariance(model: np.ndarray) -> np.ndarray:
+        precision = np.zeros((size, size))
+        for (i, j), value in zip(PAIRS, model[size:]):
+            precision[i, j] = precision[j, i] = value
+        return np.linalg.inv(precision)
+
+    weight = n / (n + LEAN)
+    shares = np.array([weight if name in centred else 1.0 for name in STATISTICS])
+    precision = np.linalg.inv(weight * covariance(own) + (1 - weight) * covariance(larger))
+    return np.array([*(shares * own[:size] + (1 - shares) * larger[:size]), *(precision[i, j] for i, j in PAIRS)])
+
+
+def _blend(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in groups:
+        models = []
+        for row in frame.to_dict("records"):
+            # How long words are depends on the language.
+            language = _leaning(row["lang_model"], row["lang_n"], row["all_model"], STATISTICS[1:])
+            models.append(_leaning(row["model"], row["n"], language).tolist())
+        frame["model"] = models
+        yield frame[[*GROUP, "n", "model"]]
 
 
-MODEL_SCHEMA = "lang string, source string, n long, model array<double>"
+MODEL_SCHEMA = "scope int, lang string, source string, n long, model array<double>"
 
 
 def _distance(model: Column) -> Column:
@@ -135,33 +170,40 @@ def _distance(model: Column) -> Column:
 
 def _measured(vectors: DataFrame, models: DataFrame) -> DataFrame:
     """Every vector with its distance; groups match on NULL language or source too."""
-    own = models.select(F.col("lang").alias("model_lang"), F.col("source").alias("model_source"), "n", "model")
-    same = F.col("lang").eqNullSafe(F.col("model_lang")) & F.col("source").eqNullSafe(F.col("model_source"))
+    own = models.select(*(F.col(name).alias(f"model_{name}") for name in GROUP), "n", "model")
+    same = [F.col(name).eqNullSafe(F.col(f"model_{name}")) for name in GROUP]
     return vectors.join(own, same, "left").withColumn("distance", _distance(F.col("model")))
 
 
 def robust_models(vectors: DataFrame) -> DataFrame:
-    """A model per language and source: centre and inverse covariance of its closest documents.
+    """A model per language and source: centre and inverse covariance of its closest documents, blended with larger groups.
 
     The closest share is cut at a bin of the distance (an eighth of a doubling), so it holds at least
     ``CLOSEST_SHARE`` of the group and ties stay together.
     """
+    nothing = F.lit(None).cast("string")
+    scopes = [F.struct(F.lit(scope).alias("scope"), lang.alias("lang"), source.alias("source")) for scope, (lang, source) in enumerate(
+        ((F.col("lang"), F.col("source")), (F.col("lang"), nothing), (nothing, nothing)))]
+    vectors = vectors.select(F.explode(F.array(*scopes)).alias("group"), *STATISTICS).select("group.*", *STATISTICS)
     quartiles = [F.percentile(name, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(name) for name in STATISTICS]
-    models = staged(vectors.groupBy("lang", "source").agg(F.count("*").alias("n"), *quartiles)
+    models = staged(vectors.groupBy(*GROUP).agg(F.count("*").alias("n"), *quartiles)
                     .mapInPandas(_start, MODEL_SCHEMA), "outlier-models")
     sums = [F.sum(name).alias(name) for name in STATISTICS]
     squares = [F.sum(F.col(STATISTICS[i]) * F.col(STATISTICS[j])).alias(f"square_{i}{j}") for i, j in PAIRS]
     total = [F.sum(c).alias(c) for c in (*STATISTICS, *(f"square_{i}{j}" for i, j in PAIRS))]
-    nearest_first = Window.partitionBy("lang", "source").orderBy("bin")
+    nearest_first = Window.partitionBy(*GROUP).orderBy("bin")
     for _ in range(STEPS):
         bins = (_measured(vectors, models)
                 .withColumn("bin", F.floor(8 * F.log2(F.col("distance") + 2.0**-10)))
-                .groupBy("lang", "source", "bin").agg(F.max("n").alias("n"), F.count("*").alias("inside"), *sums, *squares)
+                .groupBy(*GROUP, "bin").agg(F.max("n").alias("n"), F.count("*").alias("inside"), *sums, *squares)
                 .withColumn("before", F.sum("inside").over(nearest_first) - F.col("inside")))
         closest = bins.where(F.col("before") < CLOSEST_SHARE * F.col("n"))
-        models = staged(closest.groupBy("lang", "source").agg(F.max("n").alias("n"), F.sum("inside").alias("inside"), *total)
+        models = staged(closest.groupBy(*GROUP).agg(F.max("n").alias("n"), F.sum("inside").alias("inside"), *total)
                         .mapInPandas(_estimate, MODEL_SCHEMA), "outlier-models")
-    return models
+    languages = models.where("scope = 1").select(F.col("lang").alias("own_lang"), F.col("n").alias("lang_n"), F.col("model").alias("lang_model"))
+    everything = models.where("scope = 2").select(F.col("model").alias("all_model"))
+    return (models.where("scope = 0").join(languages, F.col("lang").eqNullSafe(F.col("own_lang")))
+            .crossJoin(F.broadcast(everything)).mapInPandas(_blend, MODEL_SCHEMA))
 
 
 def judge_quality(documents: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
@@ -173,7 +215,7 @@ def judge_quality(documents: DataFrame, max_distance: float = MAX_DISTANCE) -> D
     each, alike. An empty table gives an empty result.
     """
     counted = staged(document_counts(documents), "document-counts")
-    vectors = counted.where(~F.col("base_failed")).select("*", *_vector())
+    vectors = counted.where(~F.col("base_failed")).select("*", F.lit(0).alias("scope"), *_vector())
     judged = _measured(vectors, robust_models(vectors)).select(*counted.columns, "distance")
     failed = counted.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
     return judged.unionByName(failed).select(

@@ -65,6 +65,18 @@ def test_quality_rules_reject_outliers_and_keep_plain_texts(spark):
     assert judge_quality(documents(spark, [])).count() == 0
 
 
+def test_outliers_of_tiny_sources_are_rejected(spark):
+    rng = random.Random(11)
+    plain = lambda: " ".join(words(rng, rng.randrange(60, 120)))
+    junk = lambda: " ".join(f"{w}###" for w in words(rng, 60))
+    rows = [(i, plain(), "en", "big") for i in range(200)]
+    rows += [(200, junk(), "en", "one"), (201, plain(), "en", "other"), (202, junk(), "en", "three"), (203, plain(), "en", "three"),
+             (204, plain(), "en", "three"), (205, junk(), None, None), (206, plain(), "xx", None)]
+    rows += [(i, junk(), "en", "junk") for i in (207, 208, 209)]
+    result = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert [r["doc_id"] for r in result.where("not kept").orderBy("doc_id").collect()] == [200, 202, 205, 207, 208, 209]
+
+
 def test_stuttering_texts_are_outliers_and_low_quality(spark):
     rng = random.Random(10)
     texts = [" ".join(words(rng, rng.randrange(60, 120))) for _ in range(200)]
