@@ -49,6 +49,13 @@ def whole_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
         "vec_id", F.transform("vector", lambda x: F.floor(x * scale)).alias("vector"))
 
 
+def one_per_id(whole: DataFrame) -> DataFrame:
+    """The vectors with each ``vec_id`` once; of unlike vectors under one id, the smallest in array order stays."""
+    if whole.groupBy("vec_id").count().where("count > 1").isEmpty():
+        return whole
+    return staged(whole.groupBy("vec_id").agg(F.min("vector").alias("vector")), "single-vectors")
+
+
 def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """Rows of equal width; missing components of shorter vectors are 0."""
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
@@ -153,11 +160,11 @@ def top_by_inner_product(vectors: DataFrame, is_query: Column, top: int = TOP, s
     """The ``top`` rows of largest inner product for every query row: ``(query_id, rank, vec_id, score)``.
 
     Takes ``vec_id`` and ``embedding``; ``is_query`` is a condition on ``vec_id``. A row is never its own
-    neighbour; ties go to the smaller ``vec_id``; with fewer candidates, all are returned. Vectors that are
+    neighbour; ties go to the smaller ``vec_id``; repeated rows count once, as query and as neighbour; with fewer candidates, all are returned. Vectors that are
     NULL or hold NULL or non-finite components take no part; missing components of shorter vectors count
     as 0. An empty table gives an empty result.
     """
-    whole = staged(whole_vectors(vectors, scale), "whole-vectors")
+    whole = one_per_id(staged(whole_vectors(vectors, scale), "whole-vectors"))
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     count, width, largest = whole.agg(F.count("*"), F.max(F.size("vector")), F.max(square)).first()
     width = max(width or 1, 1)

@@ -151,6 +151,13 @@ def test_top_k_equals_brute_force_with_ties_and_odd_vectors(spark, monkeypatch,
     assert top_by_inner_product(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_repeated_vectors_count_once(spark):
+    rows = [(i, [float(i % 7), float(i % 5)]) for i in range(40)]
+    single, repeated = (spark.createDataFrame(r, "vec_id long, embedding array<double>") for r in (rows, rows + rows[:25] + rows[:10]))
+    expected, found = (sorted(map(tuple, top_by_inner_product(t, F.col("vec_id") % 10 == 0).collect())) for t in (single, repeated))
+    assert len(expected) == 20 and found == expected
+
+
 def test_mix_meets_targets_within_a_document(spark):
     rng = random.Random(4)
     sources = [["big", "b", "c", None][min(rng.randrange(9), 3)] if i % 3 else "big" for i in range(400)]
