@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from blotter.llm import knn_join, ngram_join
 from blotter.llm.byte_tokens import byte_tokenizer, vocabulary_path
 from blotter.llm.components import connected_components
@@ -282,3 +283,19 @@ def test_classifier_finds_rare_junk(spark):
     result = {r["doc_id"]: r["kept"] for r in classify_quality(documents(spark, texts)).collect()}
     assert not any(result[i] for i in range(1996, 2000))
     assert sum(result[i] for i in range(1996)) >= 1990
+
+
+def test_pipeline_judges_documents_without_id_one_by_one(spark):
+    rng = random.Random(12)
+    plain = [" ".join(words(rng, 80)) for _ in range(60)]
+    rows = [(None if i % 3 == 0 else i, text, "en", "s") for i, text in enumerate(plain)]
+    junk = [(None, " ".join(f"{w}%%%" for w in words(rng, 80)), "en", "s") for _ in range(3)]
+    copies = [(None, plain[0], "en", "s"), (None, plain[1], "en", "s")]
+    table = lambda rows: spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    stages, kept = dict(corpus_pipeline.STAGES), lambda frame: sorted(map(tuple, frame.collect()), key=str)
+    for name in ("quality rules", "quality classifier"):
+        assert kept(stages[name](spark, table(rows + junk), "")) == sorted(rows, key=str)
+    assert kept(stages["near duplicates"](spark, table(rows + copies), "")) == sorted(rows, key=str)
+    mixed = kept(stages["source mix"](spark, table(rows), ""))
+    assert 89 <= len(mixed) <= 91 and set(mixed) <= set(rows)
+    assert stages["sentence pieces"](spark, table(rows), "").where("doc_id is null").count() == 20
