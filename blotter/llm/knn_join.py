@@ -8,7 +8,8 @@ holds. Then:
    closest members, and per query group the radius.
 2. The summaries bound how far the k-th neighbour of any query of a group can be. A data vector is
    copied to a group only if its distance from the group's pivot leaves a chance to be that near.
-   Small groups travel together, so a vector that several of them need is copied once for all.
+   Small groups travel together, so a vector that several of them need is copied once for all. It is
+   still compared only with queries of the groups it may be near to.
 3. Groups are solved in blocks of queries and data, and the block winners are merged per query.
 
 Bounds use floating point with a margin; scores are exact integers.
@@ -143,12 +144,17 @@ def _searching(width: int, top: int) -> Callable:
             asked, wanted = queries.column("vec_id").to_numpy(), as_matrix(queries.column("vector"), width)
             if float(np.abs(rows).max(initial=0)) * float(np.abs(wanted).max(initial=0)) * width < EXACT:
                 rows, wanted = rows.astype(float), wanted.astype(float)
-            for start in range(0, len(asked), 64):
-                block = wanted[start:start + 64] @ rows.T
-                for query, scores in zip(asked[start:start + 64], block):
-                    best = best_rows(scores, top + 1)
-                    best = best[ids[best] != query]
-                    found.append((np.full(len(best), query), ids[best], scores[best].astype(np.int64)))
+            cells, reached = queries.column("cell").to_numpy(), data.column("reached").combine_chunks()
+            owners, reached = np.repeat(np.arange(len(ids)), np.asarray(reached.value_lengths())), reached.flatten().to_numpy()
+            for cell in np.unique(cells):
+                near, own = owners[reached == cell], np.flatnonzero(cells == cell)
+                near_ids, near_rows = ids[near], rows[near]
+                for start in range(0, len(own), 64):
+                    part = own[start:start + 64]
+                    for query, scores in zip(asked[part], wanted[part] @ near_rows.T):
+                        best = best_rows(scores, top + 1)
+                        best = best[near_ids[best] != query]
+                        found.append((np.full(len(best), query), near_ids[best], scores[best].astype(np.int64)))
         columns = [np.concatenate(c) if found else np.empty(0, np.int64) for c in (zip(*found) if found else ((),) * 3)]
         return pa.table([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
 
@@ -189,15 +195,15 @@ def top_by_inner_product(vectors: DataFrame, is_query: Column, top: int = TOP, s
     reach = by_position([float(reaches.get(i, -1.0)) for i in range(len(centres))], "double")
     reached = F.filter(F.sequence(F.lit(0), F.lit(len(centres) - 1)), lambda i: F.get("away", i) <= F.get(reach, i))
 
-    copies = (placed.withColumn("trip", F.explode(F.array_distinct(F.transform(reached, lambda i: F.get(trip_of, i)))))
+    copies = (placed.withColumn("reached", reached).withColumn("trip", F.explode(F.array_distinct(F.transform("reached", lambda i: F.get(trip_of, i)))))
               .withColumn("query_block", numbers(blocks))
               .withColumn("data_block", F.pmod(F.xxhash64("vec_id"), F.lit(data_blocks)).cast("int")))
     asked = (queries.withColumn("trip", F.get(trip_of, F.col("cell")))
              .withColumn("query_block", F.pmod(F.xxhash64("vec_id"), blocks).cast("int"))
              .withColumn("data_block", numbers(F.lit(data_blocks))))
     keys = ["trip", "query_block", "data_block"]
-    found = (asked.select(*keys, "vec_id", "vector").groupBy(*keys)
-             .cogroup(copies.select(*keys, "vec_id", "vector").groupBy(*keys))
+    found = (asked.select(*keys, "vec_id", "vector", "cell").groupBy(*keys)
+             .cogroup(copies.select(*keys, "vec_id", "vector", "reached").groupBy(*keys))
              .applyInArrow(_searching(width, top), "query_id long, vec_id long, score long"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select(

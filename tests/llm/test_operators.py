@@ -11,6 +11,7 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -152,6 +153,13 @@ def test_top_k_equals_brute_force_with_ties_and_odd_vectors(spark, monkeypatch,
     assert top_by_inner_product(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_vectors_meet_only_queries_of_groups_they_reach():
+    queries = pa.table({"vec_id": [1, 2], "vector": [[1], [1]], "cell": pa.array([0, 3], pa.int32())})
+    data = pa.table({"vec_id": [7, 8, 9], "vector": [[5], [6], [7]], "reached": pa.array([[0], [0, 3], [3]], pa.list_(pa.int32()))})
+    found = knn_join._searching(1, 5)(queries, data).to_pydict()
+    assert sorted(zip(found["query_id"], found["vec_id"], found["score"])) == [(1, 7, 5), (1, 8, 6), (2, 8, 6), (2, 9, 7)]
+
+
 def test_repeated_vectors_count_once(spark):
     rows = [(i, [float(i % 7), float(i % 5)]) for i in range(40)]
     single, repeated = (spark.createDataFrame(r, "vec_id long, embedding array<double>") for r in (rows, rows + rows[:25] + rows[:10]))
