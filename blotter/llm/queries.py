@@ -6,18 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import staging
+from blotter.llm.exact_dedup import COPIES_SQL, exact_duplicates
 from blotter.llm.knn_join import top_by_inner_product
+from blotter.llm.lexical_search import BEST_DOCUMENTS_SQL, best_documents
 from blotter.llm.mixing import mix_sources
 from blotter.llm.ngram_join import near_duplicates
 from blotter.llm.quality_rules import judge_quality
 from blotter.llm.section_tokens import section_token_counts
 from blotter.llm.sentence_pieces import piece_digests
+from blotter.llm.token_alignment import align_tokens
 from blotter.llm.token_records import record_index, with_starts, write_records
 from blotter.llm.url_filter import filter_urls
 from blotter.llm.warc import capture_index, write_archives
 from blotter.llm.weak_quality import classify_quality
 from blotter.session import work_dir
 
+__all__ = ["BEST_DOCUMENTS_SQL", "COPIES_SQL"]  # what two of the queries return, in DuckDB's SQL
+
 QUERY_EVERY = 50
 
 
@@ -74,3 +79,18 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents pass the repetition limits and the robust outlier test."""
     return judge_quality(staging.documents(spark, folder))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that share the most telling words with each benchmark item."""
+    return best_documents(staging.documents(spark, folder), staging.benchmark(spark, folder))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents repeat another one's text; the latest of each group stays."""
+    return exact_duplicates(staging.documents(spark, folder), keep="largest")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a SentencePiece vocabulary divide every document, and how usual their matches are."""
+    return align_tokens(staging.documents(spark, folder))

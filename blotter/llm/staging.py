@@ -10,6 +10,7 @@ from blotter.sources.tables import read_table
 DOCUMENTS = "documents"
 EMBEDDINGS = "embeddings"
 PAGES = "pages"
+BENCHMARK = "benchmark"
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,6 +21,10 @@ def pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, PAGES)
 
 
+def benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, BENCHMARK)
+
+
 def embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, EMBEDDINGS)
 
