@@ -34,6 +34,7 @@ RANKS = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_BITS = 20  # ids of either side are below 2**20
 BLOCK_CHARACTERS = 16_000_000
+BATCH_CHARACTERS = 2_000_000
 BLOCKS_PER_TASK = 2**24
 
 ALIGNED_SCHEMA = ("block long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
@@ -193,7 +194,7 @@ def _aligning(ranks: str, model: str, block_characters: int):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, nothing = token_pair(ranks, model), np.empty(0, np.int64)
         block, held, documents = TaskContext.get().partitionId() * BLOCKS_PER_TASK, 0, []
-        for batch, texts in text_batches(batches):
+        for batch, texts in text_batches(batches, characters=BATCH_CHARACTERS):
             a_ids, b_ids = pair.encode(texts)
             # Pieces write some characters as a space; such a text is not spelled again.
             spelled = [i for i, (text, a, b) in enumerate(zip(texts, a_ids, b_ids))
