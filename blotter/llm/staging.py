@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.session import work_dir
 from blotter.sources.tables import read_table
 
+FILE_BYTES = 2**28
+
 DOCUMENTS = "documents"
 EMBEDDINGS = "embeddings"
 PAGES = "pages"
@@ -44,3 +47,9 @@ def staged(frame: DataFrame, name: str) -> DataFrame:
 def shuffle_width(spark: SparkSession) -> int:
     """The session's shuffle partition count, which deployments size to their data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def rows_per_file(frame: DataFrame, column: str, file_bytes: int = FILE_BYTES) -> int:
+    """How many rows of average length in ``column`` fill a file of ``file_bytes``; files are read back whole."""
+    rows, total = frame.agg(F.count("*"), F.sum(F.octet_length(column))).first()
+    return max(1, file_bytes * rows // max(total or 0, 1)) if rows else 1

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.loser_tree import merge_runs
-from blotter.llm.staging import shuffle_width, staged
+from blotter.llm.marks import rows_with_marks
+from blotter.llm.staging import rows_per_file, shuffle_width, staged
 
 LEAST_REVISIT = 100
 UNDATED = "1970-01-01T00:00:00Z"
@@ -35,11 +36,11 @@ def _payload() -> Column:
 
 
 def revisits(pages: DataFrame, least: int = LEAST_REVISIT) -> DataFrame:
-    """``(page_id, refers_to)`` of the pages whose payload an earlier page has stored."""
+    """``(page_id, digest, refers_to)`` of the pages whose payload an earlier page has stored, each once."""
     digests = staged(pages.select("page_id", _payload().alias("payload")).where(F.octet_length("payload") >= least)
                      .select("page_id", F.sha2("payload", 256).alias("digest")), "payload-digests")
     stored = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"))
-    return digests.join(stored, "digest").where("page_id <> refers_to").select("page_id", "refers_to")
+    return digests.join(stored, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def _line(name: str, value: Column) -> Column:
@@ -74,14 +75,21 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str | None = None
 
     Takes ``page_id``, ``url``, ``html`` and, if named, the timestamp column ``captured_at``; without one, or where
     it is NULL, captures carry the date ``UNDATED``. A NULL ``html`` is an empty payload, a NULL ``url`` gives a record
-    without a target. Rows without a ``page_id`` are left out.
+    without a target. Rows without a ``page_id`` are left out; repeated rows are recorded each. Archives hold about
+    256 MB of payloads.
     """
     date = F.date_format(F.col(captured_at), "yyyy-MM-dd'T'HH:mm:ss'Z'") if captured_at else F.lit(None).cast("string")
     own = pages.where("page_id is not null").select(
         F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), "html",
         F.coalesce(date, F.lit(UNDATED)).alias("captured_at"))
-    records = own.join(revisits(own), "page_id", "left").withColumn("payload", _payload()).select(record_text().alias("value"))
-    records.write.option("lineSep", "\n").text(folder)
+    later = staged(revisits(own), "revisits")
+    # Only pages that may be revisits are matched, so most payloads are written where they are read.
+    candidates = rows_with_marks(own, F.col("page_id"), later, "page_id")
+    others = rows_with_marks(own, F.col("page_id"), later, "page_id", found=False)
+    matched = candidates.withColumn("digest", F.sha2(_payload(), 256)).join(later, ["page_id", "digest"], "left").drop("digest")
+    records = matched.unionByName(others.withColumn("refers_to", F.lit(None).cast("long"))).withColumn(
+        "payload", _payload()).select(record_text().alias("value"))
+    (records.write.option("lineSep", "\n").option("maxRecordsPerFile", rows_per_file(own, "html")).text(folder))
 
 
 def url_key(url: str) -> str:
