@@ -12,6 +12,7 @@ import numpy as np
 from blotter.llm.word_cache import WordCache
 
 VOCABULARY = "byte_bpe_50k.json"
+CHAIN = 200  # words encoded as one text
 
 
 def vocabulary_path(name: str = VOCABULARY) -> str:
@@ -20,16 +21,16 @@ def vocabulary_path(name: str = VOCABULARY) -> str:
 
 
 def divided(text: str) -> list:
-    """Parts whose tokens don't depend on each other; a 1-tuple holds the first part, other parts follow a space.
+    """Parts whose tokens don't depend on each other: a string follows a space, a 1-tuple holds all of its part.
 
-    Byte-level pre-tokenization always starts a token at a single space between two other characters.
+    Byte-level pre-tokenization always starts a token at a single white space between two other characters.
     Around longer white space it looks ahead, so such parts stay together.
     """
     first, *rest = text.split(" ")
     parts: list = [(first,)]
     if "" not in rest and first and not first[-1].isspace() and not any(
             part[0].isspace() or part[-1].isspace() for part in rest):
-        return parts + rest
+        return _by_lines(parts + rest) if "\n" in text else parts + rest
     last = first
     for part in rest:
         if last and part and not last[-1].isspace() and not part[0].isspace():
@@ -42,21 +43,56 @@ def divided(text: str) -> list:
     return parts
 
 
+def _by_lines(parts: list) -> list:
+    """The parts also divided at single line feeds, so that words around them are met again elsewhere."""
+    found: list = []
+    for part in parts:
+        word = part[0] if isinstance(part, tuple) else part
+        if "\n" in word:
+            head, *lines = word.split("\n")
+            if head and not head[-1].isspace() and not any(not line or line[0].isspace() or line[-1].isspace() for line in lines):
+                found.append((head,) if isinstance(part, tuple) else head)
+                found += [(f"\n{line}",) for line in lines]
+                continue
+        found.append(part)
+    return found
+
+
 class ByteTokenizer:
-    """Ids of texts as little-endian 32-bit numbers; special tokens in a text are ordinary text."""
+    """Ids of texts as little-endian 32-bit numbers.
+
+    The names of special tokens in a text are ordinary text, or the tokens themselves with ``special``.
+    """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special: bool = False):
         # One task per core already: the library's own threads would only compete.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special
+        self.lengths = self.byte_lengths()
         self.cache = WordCache(self._encode)
 
     def _encode(self, words: list) -> list[bytes]:
+        """Ids of each part. Parts are encoded many at a time, which costs less than one by one, and cut apart by length."""
         texts = [word[0] if isinstance(word, tuple) else " " + word for word in words]
-        return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # Only a space and a word can follow any other word without a change to its tokens.
+        chained = [i for i, text in enumerate(texts) if text[:1] == " " and not (text[1:2].isspace() or text[-1].isspace())]
+        alone = sorted(set(range(len(texts))).difference(chained))
+        results = [b""] * len(words)
+        for i, found in zip(alone, self.tokenizer.encode_batch_fast([texts[i] for i in alone], add_special_tokens=False)):
+            results[i] = array("I", found.ids).tobytes()
+        chains = [chained[i:i + CHAIN] for i in range(0, len(chained), CHAIN)]
+        encoded = self.tokenizer.encode_batch_fast(["".join([texts[i] for i in chain]) for chain in chains], add_special_tokens=False)
+        for chain, found in zip(chains, encoded):
+            ids = np.array(found.ids, np.uint32)
+            ends = np.cumsum([len(texts[i].encode()) for i in chain])
+            cuts = (4 * np.searchsorted(np.cumsum(self.lengths[ids]), ends, side="right")).tolist()
+            data = ids.tobytes()
+            for i, start, end in zip(chain, [0, *cuts], cuts):
+                results[i] = data[start:end]
+        return results
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         return map(b"".join, self.cache.values([divided(text) for text in texts]))
@@ -71,6 +107,6 @@ class ByteTokenizer:
 
 
 @lru_cache(maxsize=2)
-def byte_tokenizer(path: str) -> ByteTokenizer:
+def byte_tokenizer(path: str, special: bool = False) -> ByteTokenizer:
     """The worker's tokenizer for a vocabulary file, kept between tasks."""
-    return ByteTokenizer(path)
+    return ByteTokenizer(path, special)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.byte_tokens import byte_tokenizer, vocabulary_path
-from blotter.llm.staging import shuffle_width
+from blotter.llm.staging import rows_per_file, shuffle_width
 from blotter.llm.word_cache import text_batches
 
 END_ID = 0
@@ -63,7 +63,7 @@ def frame_size(payload: memoryview) -> int:
 
 def _framing(path: str, end_id: int, number: str):
     def frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = byte_tokenizer(path)
+        tokenizer = byte_tokenizer(path, special=True)
         end = np.array([end_id], number).tobytes()
         for batch, texts in text_batches(batches):
             frames = [framed(struct.pack("<q", doc_id) + np.frombuffer(ids, "<u4").astype(number).tobytes() + end)
@@ -75,13 +75,14 @@ def _framing(path: str, end_id: int, number: str):
 
 def id_format(vocabulary: str) -> str:
     """16-bit ids if the vocabulary fits, else 32-bit ones."""
-    return "<u2" if byte_tokenizer(vocabulary).tokenizer.get_vocab_size() <= 2**16 else "<u4"
+    return "<u2" if byte_tokenizer(vocabulary, special=True).tokenizer.get_vocab_size() <= 2**16 else "<u4"
 
 
 def write_records(documents: DataFrame, folder: str, vocabulary: str | None = None, end_id: int = END_ID) -> None:
     """Encode every whole text, append ``end_id`` and write the records to ``folder``, ordered by ``doc_id``.
 
-    Takes ``doc_id`` and ``text``. Empty and NULL texts are records of the end id alone. Rows without a
+    The name of a special token in a text becomes that token. Takes ``doc_id`` and ``text``. Files hold about
+    256 MB of text. Empty and NULL texts are records of the end id alone. Rows without a
     ``doc_id`` are left out; repeated rows are written each.
     """
     vocabulary = vocabulary or vocabulary_path()
@@ -89,7 +90,8 @@ def write_records(documents: DataFrame, folder: str, vocabulary: str | None = No
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     ordered = texts.repartitionByRange(shuffle_width(documents.sparkSession), "doc_id").sortWithinPartitions("doc_id")
     (ordered.mapInArrow(_framing(vocabulary, end_id, id_format(vocabulary)), "value binary")
-     .select(F.col("value").cast("string")).write.option("lineSep", "\n").text(folder))
+     .select(F.col("value").cast("string")).write.option("lineSep", "\n")
+     .option("maxRecordsPerFile", rows_per_file(texts, "text")).text(folder))
 
 
 def _record_files(spark: SparkSession, folder: str) -> DataFrame:
