@@ -5,20 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.hot_keys import join_with_hot_keys
 from blotter.llm.staging import staged
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, count: int) -> DataFrame:
     """Point every larger neighbour of a node at the smallest node around it."""
     around = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = around.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("least"))
-    return around.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    least = around.groupBy("a").agg(F.min("b").alias("b"), F.count("*").alias("edges")).select(
+        "a", F.least("a", "b").alias("least"), "edges")
+    return join_with_hot_keys(around.where("b > a"), least, "a", "edges", 2 * count).select(
+        F.col("b").alias("a"), F.col("least").alias("b"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, count: int) -> DataFrame:
     """Point a node and its smaller neighbours at the smallest of them."""
-    least = edges.groupBy("a").agg(F.min("b").alias("least"))
-    below = edges.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b")
+    least = edges.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("edges"))
+    below = join_with_hot_keys(edges, least, "a", "edges", count).select(
+        F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b")
     return below.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
 
 
@@ -38,4 +42,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
         seen = state
-        current = staged(_small_star(_large_star(current)), "components")
+        current = staged(_small_star(_large_star(current, state[0]), state[0]), "components")

@@ -12,12 +12,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.hot_keys import join_with_hot_keys
 from blotter.llm.marks import rows_with_marks
 from blotter.llm.staging import staged
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# A group above this share of all documents is hot; there can be no more such groups than this.
-HOT_GROUPS = 1000
 
 COPIES_SQL = f"""
 SELECT doc_id, max(doc_id) OVER (PARTITION BY text) AS keep_id, count(*) OVER (PARTITION BY text) AS group_size,
@@ -36,14 +35,6 @@ def hash128(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
 
-def _with_groups(rows: DataFrame, groups: DataFrame, total: int) -> DataFrame:
-    """The rows with the columns of their hash's group, NULL without one. Hot groups don't meet in one task."""
-    hot = groups.where(F.col("group_size") * HOT_GROUPS > total)
-    cold = groups.where(F.col("group_size") * HOT_GROUPS <= total)
-    others = rows.join(F.broadcast(hot.select("digest")), "digest", "left_anti").join(cold, "digest", "left")
-    return rows.join(F.broadcast(hot), "digest").unionByName(others)
-
-
 def exact_duplicates(documents: DataFrame, keep: str = "smallest",
                      digest: Callable[[Column], Column] = hash128) -> DataFrame:
     """``doc_id, keep_id, group_size, kept, text_sha256`` per row of ``documents``.
@@ -67,10 +58,11 @@ def exact_duplicates(documents: DataFrame, keep: str = "smallest",
     groups = classes.where("group_size > 1")
     collided = classes.groupBy("digest").count().where("count > 1").select("digest")
     if collided.isEmpty():
-        found = _with_groups(hashed, groups, hashed.count())
+        found = join_with_hot_keys(hashed, groups, "digest", "group_size", hashed.count(), "left")
     else:
-        found = _with_groups(hashed.join(collided, "digest", "left_anti"), groups.join(collided, "digest", "left_anti"),
-                             hashed.count()).unionByName(_by_text(texts, collided, digest, pick))
+        alone, alone_groups = (frame.join(collided, "digest", "left_anti") for frame in (hashed, groups))
+        found = join_with_hot_keys(alone, alone_groups, "digest", "group_size", hashed.count(), "left").unionByName(
+            _by_text(texts, collided, digest, pick))
     return found.select(
         "doc_id", F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

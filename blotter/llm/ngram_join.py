@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.components import connected_components
+from blotter.llm.marks import rows_with_marks
 from blotter.llm.shingles import mixed, shingle_codes
 from blotter.llm.staging import shuffle_width, staged
 
@@ -48,8 +49,6 @@ COMMON_BITS = 20
 COMMON_BUCKETS, COMMON_SHIFT = 2**COMMON_BITS, np.uint64(64 - COMMON_BITS)
 COMMON_SHARE = 1000
 STRIPES = 64
-# Bits that mark the documents with neighbours: 8 MB in all, whatever the size of the collection.
-MARKS = 2**26
 
 FILED_SCHEMA = "slot int, codes binary, documents binary, sizes binary, digests binary"
 MATCHED_SCHEMA = "doc_id long, leader long, n_shingles long, digest long"
@@ -180,11 +179,29 @@ def _first_holders(codes: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray
     return codes[starts], first, np.unique(np.column_stack([documents[other], leaders[other]]), axis=0)
 
 
+def spanning_pairs(pairs: np.ndarray) -> np.ndarray:
+    """Pairs that connect what the given ones do: every node but the smallest of its group, with the smallest."""
+    nodes, places = np.unique(pairs, return_inverse=True)
+    one, other = places.reshape(-1, 2).T
+    least = np.arange(len(nodes))
+    while True:
+        before = least.copy()
+        low = np.minimum(least[one], least[other])
+        np.minimum.at(least, least[one], low)
+        np.minimum.at(least, least[other], low)
+        while not np.array_equal(least, least[least]):
+            least = least[least]
+        if np.array_equal(before, least):
+            away = least != np.arange(len(nodes))
+            return np.column_stack([nodes[away], nodes[least[away]]])
+
+
 def _filing(words: int, percent: int, slots: int, common: np.ndarray):
     """Batches of ``(doc_id, text)`` to signatures by slot, and document sizes, as packed arrays."""
     def file(codes: list, owners: list, summary: list) -> pa.RecordBatch:
         counts = np.array([len(c) for c in codes], np.int64)
         keys, holders, pairs = _first_holders(np.concatenate(codes), np.repeat(np.array(owners, np.int64), counts))
+        pairs = spanning_pairs(pairs)
         slot = (keys >> np.uint64(32)) * np.uint64(slots) >> np.uint64(32)
         cuts = np.searchsorted(slot, np.arange(slots + 1, dtype=np.uint64))
         rows = [(i, keys[a:b].tobytes(), holders[a:b].tobytes(), None, None)
@@ -236,7 +253,7 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             else:
                 pairs = ids.reshape(-1, 2)
                 yield rows(pairs[:, 0], pairs[:, 1], None, None)
-    pairs = _first_holders(np.concatenate(codes), np.concatenate(holders))[2]
+    pairs = spanning_pairs(_first_holders(np.concatenate(codes), np.concatenate(holders))[2])
     yield rows(pairs[:, 0], pairs[:, 1], None, None)
 
 
@@ -308,22 +325,6 @@ def _solving(words: int, percent: int):
     return solve
 
 
-def _marked(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """The texts of all ``members`` and, where two documents share a mark, of few others.
-
-    Spares most texts the shuffle to their neighbourhoods. In a collection with more members than marks it spares none.
-    """
-    def mark(doc_id: str) -> Column:
-        return F.pmod(F.xxhash64(doc_id), F.lit(MARKS)) + 1
-
-    marks = members.select(mark("node").alias("mark")).groupBy(F.bitmap_bucket_number("mark").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits"))
-    position = F.bitmap_bit_position(mark("doc_id"))
-    byte = F.conv(F.hex(F.substring("bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return texts.join(F.broadcast(marks), F.bitmap_bucket_number(mark("doc_id")) == F.col("bucket")).where(
-        F.getbit(byte, (position % 8).cast("int")) == 1).select(*texts.columns)
-
-
 def _links(parts: DataFrame, words: int, percent: int) -> DataFrame:
     return parts.groupBy("hood", "part").applyInArrow(_solving(words, percent), "a long, b long")
 
@@ -356,7 +357,8 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PER
     members = staged(members.join(weights.where("members > 1"), "hood").select(
         "hood", "node", F.ceil(F.col("weight") / CHUNK_SHINGLES).cast("int").alias("parts")), "shingle-members")
     own_part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    wanted = _marked(texts, members)
+    # Spares most texts the shuffle to their neighbourhoods.
+    wanted = rows_with_marks(texts, F.col("doc_id"), members, "node")
     placed = members.join(wanted.dropDuplicates(["doc_id"]) if _has_repeats(summary) else wanted, F.col("node") == F.col("doc_id")).select(
         "hood", own_part.alias("part"), "parts", "node", F.col("node").alias("label"), "text")
     if members.where("parts > 1").isEmpty():

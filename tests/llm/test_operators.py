@@ -14,10 +14,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from blotter.llm import knn_join, ngram_join
-from blotter.llm.byte_tokens import byte_tokenizer, vocabulary_path
+from blotter.llm import knn_join, ngram_join, warc
+from blotter.llm.byte_tokens import vocabulary_path
 from blotter.llm.components import connected_components
 from blotter.llm.knn_join import top_by_inner_product
 from blotter.llm.loser_tree import merge_runs
@@ -34,7 +35,7 @@ from blotter.session import work_dir
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_words string, label int"
 ODD_TEXTS = ["a  b", " a", "a ", "\n a\n b \n\n c", "a \n b", "  ", "", None, "x<|endoftext|> </s> <0x41>", "don't it's 'll",
-             "日本語 の　テキスト  x", "é ñ é", "a\r\n  b\t c 12 3  4", "\x00a\x1c b", "▁ x▁▁y", "the" * 200, " " * 40 + "x"]
+             "one\ntwo three\n\nfour\nfive \nsix", "a <|endoftext|>\n<|endoftext|> b", "日本語 の　テキスト  x", "é ñ é", "a\r\n  b\t c 12 3  4", "\x00a\x1c b", "▁ x▁▁y", "the" * 200, " " * 40 + "x"]
 
 
 def words(rng: random.Random, count: int, size: int = 3000) -> list[str]:
@@ -187,7 +188,7 @@ def test_mix_meets_targets_within_a_document(spark):
 
 
 def test_byte_tokens_records_and_sections_agree_with_the_library(spark):
-    tokenizer = byte_tokenizer(vocabulary_path()).tokenizer
+    tokenizer = Tokenizer.from_file(vocabulary_path())
     expected = [tokenizer.encode(text or "", add_special_tokens=False).ids + [0] for text in ODD_TEXTS]
     docs, folder = documents(spark, ODD_TEXTS), work_dir(spark, "test-records")
     write_records(docs, folder)
@@ -198,6 +199,8 @@ def test_byte_tokens_records_and_sections_agree_with_the_library(spark):
     wanted = spark.createDataFrame([(r["file"], r["offset"]) for r in index[3:9:2]], "file string, offset long")
     assert {r["doc_id"]: r["ids"] for r in records_at(spark, folder, wanted).collect()} == {i: expected[i] for i in (3, 5, 7)}
 
+    tokenizer.encode_special_tokens = True  # sections count the names of special tokens as text
+    expected = [tokenizer.encode(text or "", add_special_tokens=False).ids + [0] for text in ODD_TEXTS]
     sections = section_token_counts(docs).groupBy("doc_id").agg(F.sum("n_tokens"), F.max("end")).collect()
     assert {r[0]: (r[1], r[2]) for r in sections} == {
         i: (len(ids) - 1, len(ODD_TEXTS[i] or "")) for i, ids in enumerate(expected)}
@@ -267,6 +270,33 @@ def test_archives_round_trip_and_merged_index(spark):
     assert [r["page_id"] for r in found] == [4, 1, 2, 6, 3, 5]
 
 
+def test_repeated_pages_are_recorded_each(spark, monkeypatch):
+    page = "text " * 30
+    rows = [(1, "a", page), (2, "b", page), (2, "b", page), (3, "c", "x"), (3, "c", "x"), (2, "b", "other " * 30)]
+    folder = work_dir(spark, "test-repeated")
+    monkeypatch.setattr(warc, "rows_per_file", lambda *_: 2)
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(1), folder)
+    found = capture_index(spark, folder)
+    assert found.select("archive").distinct().count() >= 3
+    assert sorted((r["page_id"], r["record_type"], r["refers_to"], r["payload_bytes"]) for r in found.collect()) == [
+        (1, "response", None, 150), (2, "response", None, 180), (2, "revisit", 1, 150), (2, "revisit", 1, 150),
+        (3, "response", None, 1), (3, "response", None, 1)]
+
+
+def test_spanning_pairs_connect_the_same_groups():
+    rng = random.Random(13)
+    pairs = np.array([(rng.randrange(300), rng.randrange(300)) for _ in range(200)] + [(i, i + 1) for i in range(400, 500)])
+    def groups(edges):
+        group = {}
+        for a, b in edges:
+            joined = group.get(a, {a}) | group.get(b, {b})
+            group.update(dict.fromkeys(joined, joined))
+        return {frozenset(g) for g in group.values() if len(g) > 1}
+    found = ngram_join.spanning_pairs(pairs)
+    assert groups(found.tolist()) == groups(pairs.tolist()) and len(found) == sum(len(g) - 1 for g in groups(pairs.tolist()))
+    assert ngram_join.spanning_pairs(np.empty((0, 2), np.int64)).shape == (0, 2)
+
+
 def test_loser_tree_merges_any_number_of_runs():
     rng = random.Random(7)
     for count in range(9):
