@@ -19,7 +19,7 @@ TRUE_TEXT = "True"
 NULL_LABEL = "null"
 
 _ID = r"^\s*([0-9]+)(?:\.[0-9]+)?\s*\z"
-_EVENT_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?))?Z?\z"
+_EVENT_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)Z?)?\z"
 _COMPAT_INT = r"^\s*([+-]?[0-9]+)\s*\z"
 _SURROUNDING_SPACE = r"^\s+|\s+\z"
 
@@ -43,7 +43,7 @@ def parse_id(text: Column) -> Column:
 
 
 def parse_event_time(text: Column) -> Column:
-    """ISO-like UTC event time: ``yyyy-MM-dd[(T| )HH:mm:ss[.f]][Z]``; else NULL.
+    """ISO-like UTC event time: ``yyyy-MM-dd[(T| )HH:mm:ss[.f][Z]]``; else NULL.
 
     A bare date means midnight. Impossible dates such as February 30 give
     NULL. The session time zone must be UTC (see ``session.use_utc``).

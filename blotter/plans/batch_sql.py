@@ -52,7 +52,7 @@ typed AS (
     CASE WHEN regexp_matches(id_text, '^\\s*[0-9]+(\\.[0-9]+)?\\s*$')
          THEN TRY_CAST(regexp_extract(id_text, '([0-9]+)', 1) AS INTEGER) END AS id,
     CASE WHEN regexp_matches(date_text,
-              '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?)?Z?$')
+              '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?Z?)?$')
          THEN TRY_CAST(substr(date_text, 1, 10) || ' ' ||
               coalesce(nullif(regexp_extract(date_text, '^.{{10}}[T ]([0-9:]{{8}}(\\.[0-9]+)?)', 1), ''), '00:00:00')
               AS TIMESTAMP) END AS ts,

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.operators import codes, ingest, stats, windows
 from blotter.operators.enrich import enrich
@@ -23,6 +24,8 @@ from blotter.sinks.result_tables import AnomalyTable, MonthlyTable
 from blotter.sources import tables
 from blotter.sources.code_table import scan_code_lines
 
+RESULT_COLUMNS = ("year int, month int, category string, day_start date, day_end date, district string, total int, "
+                  "domestic int, arrested int, fbi int, percent float")
 BATCH_ID = 0
 
 
@@ -79,14 +82,14 @@ def _export_enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 def rebuild_monthly_into(table: MonthlyTable, enriched: DataFrame) -> None:
     """Replace the monthly table's contents with statistics of ``enriched`` incidents."""
-    table.replace_with(stats.daily_stats(enriched), BATCH_ID)
+    table.replace_with(stats.daily_stats(enriched))
 
 
 def rebuild_anomalies_into(table: AnomalyTable, enriched: DataFrame,
                            days: int = windows.WINDOW_DAYS, percent: int = windows.THRESHOLD_PERCENT) -> None:
     """Replace the anomaly table's contents with the anomalies of ``enriched`` incidents."""
     found = windows.share_anomalies(windows.sliding_district_counts(enriched, days), percent)
-    table.replace_with(found, BATCH_ID)
+    table.replace_with(found)
 
 
 def history_monthly_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,14 +106,14 @@ def history_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
-def _private_database(name: str) -> Database:
+def private_database(name: str) -> Database:
     """An in-memory Derby database that only this Spark process can see."""
     return Database(f"jdbc:derby:memory:{name}_{uuid.uuid4().hex[:8]};create=true")
 
 
 def database_monthly_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the topic's daily statistics into a database copy of the monthly table, delivered twice."""
-    table = DatabaseTable(spark, _private_database("monthly"), "monthly_stats", "monthly")
+    table = DatabaseTable(spark, private_database("monthly"), "monthly_stats", "monthly")
     table.create(tables.stored_monthly(spark, folder))
     daily = batch.daily_stats(spark, folder)
     table.deliver(daily, BATCH_ID, query_id="database_monthly_sync")
@@ -120,9 +123,19 @@ def database_monthly_sync(spark: SparkSession, folder: str) -> DataFrame:
 
 def database_anomaly_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Insert the topic's new anomaly windows into a database copy of the anomaly table, delivered twice."""
-    table = DatabaseTable(spark, _private_database("anomalies"), "anomalies", "anomalies")
+    table = DatabaseTable(spark, private_database("anomalies"), "anomalies", "anomalies")
     table.create(tables.stored_anomalies(spark, folder))
     anomalies = batch.share_anomalies(spark, folder)
     table.deliver(anomalies, BATCH_ID, query_id="database_anomaly_sync")
     table.deliver(anomalies, BATCH_ID, query_id="database_anomaly_sync")
     return table.read()
+
+
+def both_results(monthly: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """Rows of both result tables, told apart by ``result``; columns that a table lacks are NULL."""
+    def part(rows: DataFrame, name: str) -> DataFrame:
+        columns = [part.split() for part in RESULT_COLUMNS.split(", ")]
+        return rows.select(F.lit(name).alias("result"), *(
+            (F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c) for c, kind in columns))
+
+    return part(monthly, "monthly").unionByName(part(anomalies, "anomaly"))

@@ -18,7 +18,8 @@ itself; a large batch is written in parallel and then committed by a row in
 attempt of a batch id wins, so a batch is applied all or nothing, and a batch id already
 committed changes nothing. Nothing is ever overwritten or deleted.
 
-Replacing the table starts new contents. A compaction starts a new generation of
+Replacing the table starts new contents and shuts out writers that were open before: their next
+delivery raises ``TableReplaced``, so a stream stops and delivers that batch again once it is restarted. A compaction starts a new generation of
 the same contents: writers that were open before go on delivering to them, and readers
 add every batch that the compaction has not folded.
 """
@@ -48,6 +49,14 @@ _SINGLE_FILE = "-file"
 _MANY_FILES = "-parts"
 
 
+# The batch of a rebuild; streams number theirs from 0.
+REBUILD_BATCH = -1
+
+
+class TableReplaced(RuntimeError):
+    """The table's contents were replaced after this writer opened it."""
+
+
 def id_ranges(ids: set[int]) -> list[tuple[int, int]]:
     """Consecutive ids as (first, last); a stream's batch ids make one range."""
     ranges: list[tuple[int, int]] = []
@@ -67,6 +76,7 @@ class BatchLedger:
         self.path = path.rstrip("/")
         self.row_schema = row_schema
         self._current: tuple[str, str] | None = None
+        self._generations = 0
         self._committed: set[int] | None = None
 
     # -- small control tables ------------------------------------------------
@@ -85,13 +95,32 @@ class BatchLedger:
     def current(self) -> tuple[str, str]:
         """The generation and its contents; read once, then kept by this object."""
         if self._current is None:
-            latest = self._read("generations", _GENERATION_SCHEMA).orderBy(
-                F.col("created_at").desc(), F.col("generation").desc()).limit(1).collect()
-            if not latest:
-                raise RuntimeError(f"table {self.path} has not been initialised")
-            self._current = latest[0]["generation"], latest[0]["contents"]
+            self._generations = self._count_generations()
+            self._current = self._latest()
         return self._current
 
+    def _latest(self) -> tuple[str, str]:
+        latest = self._read("generations", _GENERATION_SCHEMA).orderBy(
+            F.col("created_at").desc(), F.col("generation").desc()).limit(1).collect()
+        if not latest:
+            raise RuntimeError(f"table {self.path} has not been initialised")
+        return latest[0]["generation"], latest[0]["contents"]
+
+    def _count_generations(self) -> int:
+        """Files of the generations table: one listing shows whether any generation is new, without a job."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        folder = hadoop.Path(f"{self.path}/generations")
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return len(files.listStatus(folder)) if files.exists(folder) else 0
+
+    def _check_contents(self, contents: str) -> None:
+        """Raise if the table no longer has these contents."""
+        count = self._count_generations()
+        if count != self._generations:
+            if self._latest()[1] != contents:
+                raise TableReplaced(f"table {self.path} was replaced; open it again to deliver to it")
+            self._generations = count
+
     def initialised(self) -> bool:
         return not self._read("generations", _GENERATION_SCHEMA).isEmpty()
 
@@ -112,6 +141,7 @@ class BatchLedger:
         if first_batch:
             self._write_batch(gen, *first_batch, single_file=False)
         self._append("generations", [(gen, gen, time.time_ns())], _GENERATION_SCHEMA)
+        self._generations = self._count_generations()
         self._current, self._committed = (gen, gen), {int(first_batch[1])} if first_batch else set()
         return gen
 
@@ -193,12 +223,15 @@ class BatchLedger:
         ``single_file`` suits small batches such as one micro-batch's final
         windows: the rows go to one file, which is its own commit, so the
         batch costs one Spark job. Large batches are written in parallel and
-        committed by a record appended after the write.
+        committed by a record appended after the write. Raises ``TableReplaced`` instead of
+        delivering to contents that no reader sees.
         """
         _, contents = self.current()
+        self._check_contents(contents)
         if self.is_committed(batch_id):
             return False
         self._write_batch(contents, rows, batch_id, single_file)
+        self._check_contents(contents)
         self._committed.add(int(batch_id))
         return True
 
@@ -276,7 +309,7 @@ class MonthlyTable(BatchLedger):
         """Check daily rows against the table's constraints and deliver them as one batch."""
         return self.deliver(mark_monthly(daily), batch_id, single_file)
 
-    def replace_with(self, daily: DataFrame, batch_id: int) -> None:
+    def replace_with(self, daily: DataFrame, batch_id: int = REBUILD_BATCH) -> None:
         """Replace the whole table with the statistics of daily rows, in one step for readers."""
         self.start_generation(self.spark.createDataFrame([], self.base_schema()), (mark_monthly(daily), batch_id))
 
@@ -307,7 +340,7 @@ class AnomalyTable(BatchLedger):
         """Check rows against the table's constraints and deliver them as one batch."""
         return self.deliver(mark_anomalies(merge.as_stored_anomalies(anomalies)), batch_id, single_file)
 
-    def replace_with(self, anomalies: DataFrame, batch_id: int) -> None:
+    def replace_with(self, anomalies: DataFrame, batch_id: int = REBUILD_BATCH) -> None:
         """Replace the whole table with these anomaly windows, in one step for readers."""
         self.start_generation(self.spark.createDataFrame([], self.base_schema()),
                               (mark_anomalies(merge.as_stored_anomalies(anomalies)), batch_id))

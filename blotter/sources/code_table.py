@@ -33,7 +33,13 @@ def scan_code_lines(lines: DataFrame, header_lines: int = 1) -> DataFrame:
 
 
 def read_code_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the code CSV file itself: header row, quote-aware, all text, blanks kept."""
+    """Read the code CSV file itself: header row, quote-aware, all text, blanks kept.
+
+    A file whose header doesn't name as many columns raises ``ValueError`` before any job relies on it.
+    """
+    header = spark.read.option("header", True).csv(path).columns
+    if len(header) != len(CODE_COLUMNS):
+        raise ValueError(f"the code file {path} has the columns {header}; {len(CODE_COLUMNS)} are needed")
     return (
         spark.read.schema(CODE_SCHEMA)
         .option("header", True)

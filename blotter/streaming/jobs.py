@@ -27,7 +27,9 @@ from blotter.operators.enrich import enrich, fits_broadcast
 from blotter.operators.incidents import incidents_from_lines, incidents_from_messages
 from blotter.operators.stats import COUNT_COLUMNS
 from blotter.session import use_utc
+from blotter.sinks.jdbc import DatabaseTable
 from blotter.sinks.result_tables import AnomalyTable, MonthlyTable
+from blotter.sources.exports import numbered_lines
 
 WATERMARK = "1 hour"
 
@@ -122,6 +124,19 @@ def share_anomalies_stream(enriched: DataFrame, settings: StreamSettings) -> Dat
     return windows.share_anomalies(counts, settings.percent)
 
 
+def start_publishing(files: DataFrame, publish: Callable[[DataFrame, int], None], checkpoint: str,
+                     settings: StreamSettings = StreamSettings(), header_lines: int = ingest.HEADER_LINES) -> StreamingQuery:
+    """Publish the record lines of a stream of export files, in file and line order.
+
+    ``publish`` takes the ``(key, value)`` rows of a micro-batch and its id. After a failure a micro-batch comes again
+    with the same id and the same files; a target that knows ids, such as ``MessageArchive``, then adds nothing.
+    """
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        publish(ingest.ordered_topic_records(ingest.admit_lines(numbered_lines(batch), header_lines)), batch_id)
+
+    return start_query(files, checkpoint, settings, sink=deliver)
+
+
 # --- starting and waiting -----------------------------------------------------
 
 def start_query(frame: DataFrame, checkpoint: str, settings: StreamSettings, name: str | None = None,
@@ -160,7 +175,7 @@ def advance_without_writing(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
-def monthly_sink(table: MonthlyTable) -> Callable[[DataFrame, int], None]:
+def monthly_sink(table: MonthlyTable | DatabaseTable) -> Callable[[DataFrame, int], None]:
     """Deliver each micro-batch of final daily rows to the monthly table, once per batch id."""
     def deliver(batch: DataFrame, batch_id: int) -> None:
         if not table.deliver_daily(batch, batch_id, single_file=True):
@@ -168,7 +183,7 @@ def monthly_sink(table: MonthlyTable) -> Callable[[DataFrame, int], None]:
     return deliver
 
 
-def anomaly_sink(table: AnomalyTable) -> Callable[[DataFrame, int], None]:
+def anomaly_sink(table: AnomalyTable | DatabaseTable) -> Callable[[DataFrame, int], None]:
     """Insert each micro-batch of final anomalies whose keys are absent, once per batch id."""
     def deliver(batch: DataFrame, batch_id: int) -> None:
         if not table.deliver_anomalies(batch, batch_id, single_file=True):
@@ -176,7 +191,7 @@ def anomaly_sink(table: AnomalyTable) -> Callable[[DataFrame, int], None]:
     return deliver
 
 
-def start_monthly_job(spark: SparkSession, messages: DataFrame, dimension: DataFrame, table: MonthlyTable,
+def start_monthly_job(spark: SparkSession, messages: DataFrame, dimension: DataFrame, table: MonthlyTable | DatabaseTable,
                       checkpoint: str, settings: StreamSettings = StreamSettings(),
                       sink: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Keep the monthly table up to date from finalized daily counts."""
@@ -187,7 +202,7 @@ def start_monthly_job(spark: SparkSession, messages: DataFrame, dimension: DataF
     return start_query(daily, checkpoint, settings, sink=sink or monthly_sink(table))
 
 
-def start_anomaly_job(spark: SparkSession, messages: DataFrame, dimension: DataFrame, table: AnomalyTable,
+def start_anomaly_job(spark: SparkSession, messages: DataFrame, dimension: DataFrame, table: AnomalyTable | DatabaseTable,
                       checkpoint: str, settings: StreamSettings = StreamSettings(),
                       sink: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Record each final D-day district window above P percent; the first stored row wins."""
@@ -199,7 +214,7 @@ def start_anomaly_job(spark: SparkSession, messages: DataFrame, dimension: DataF
 
 
 def start_processor(spark: SparkSession, read_topic: Callable[[], DataFrame], dimension: DataFrame,
-                    monthly: MonthlyTable, anomalies: AnomalyTable, checkpoint_root: str,
+                    monthly: MonthlyTable | DatabaseTable, anomalies: AnomalyTable | DatabaseTable, checkpoint_root: str,
                     settings: StreamSettings = StreamSettings()) -> list[StreamingQuery]:
     """The processing job: both queries side by side, each with its own offsets and state."""
     root = checkpoint_root.rstrip("/")
