@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators import codes, constraints, ingest, quality, stats, windows
+from blotter.operators import codes, constraints, ingest, quality, reports, stats, windows
 from blotter.operators.enrich import enrich
 from blotter.operators.incidents import (
     MESSAGE_KEYS,
@@ -163,6 +163,29 @@ def anomaly_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return windows.anomaly_episodes(share_anomalies(spark, folder))
 
 
+# --- choosing and explaining alerts -------------------------------------------
+
+def alert_parameter_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """How many alerts each window length and threshold would raise."""
+    return reports.alert_parameter_sweep(windows.daily_district_counts(_enriched(spark, folder)))
+
+
+def anomaly_offence_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """The index offences inside each anomaly, and those of the week before."""
+    return reports.anomaly_offence_breakdown(_enriched(spark, folder), share_anomalies(spark, folder))
+
+
+def code_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes whose class or description differs between two loads of the code table."""
+    old, new = (scan_code_lines(lines(spark, folder), keep=["line_no"]) for lines in (tables.code_lines, tables.later_code_lines))
+    return reports.code_drift_report(old, new, parsed_incidents(spark, folder))
+
+
+def year_over_year_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month and year to date compared with a year earlier, per district and code."""
+    return reports.year_over_year_report(monthly_stats(spark, folder))
+
+
 # --- constraints ------------------------------------------------------------
 
 def result_constraints_monthly(spark: SparkSession, folder: str) -> DataFrame:

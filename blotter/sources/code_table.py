@@ -6,6 +6,8 @@ index code (``I`` for an index offence, else ``N``). Everything stays text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,18 +19,18 @@ CODE_COLUMNS = ["code", "primary_description", "secondary_description", "index_c
 CODE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in CODE_COLUMNS])
 
 
-def scan_code_lines(lines: DataFrame, header_lines: int = 1) -> DataFrame:
+def scan_code_lines(lines: DataFrame, header_lines: int = 1, keep: Sequence[str] = ()) -> DataFrame:
     """Parse the lines of the code CSV (``line_no``, ``value``) into four text columns.
 
     Every line after the header gives one row. Fields split at commas outside
     double quotes; quoted fields lose their quotes and ``""`` becomes ``"``.
-    Values are not trimmed, converted or deduplicated.
+    Values are not trimmed, converted or deduplicated. ``keep`` names columns of ``lines`` to carry along.
     """
     fields = csv_split(F.col("value"))
     return (
         lines.where(F.col("line_no") > F.lit(header_lines))
-        .select(fields.alias("_f"))
-        .select(*[unquote(F.get("_f", i)).alias(name) for i, name in enumerate(CODE_COLUMNS)])
+        .select(*keep, fields.alias("_f"))
+        .select(*keep, *[unquote(F.get("_f", i)).alias(name) for i, name in enumerate(CODE_COLUMNS)])
     )
 
 

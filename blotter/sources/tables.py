@@ -3,6 +3,7 @@
 ``report_lines``        export files, one row per text line (file, line_no, value, file_mtime)
 ``raw_messages``        the incident topic as delivered (key, value, topic, partition, offset, timestamp, ...)
 ``offence_code_lines``  the offence-code CSV file, one row per line (line_no, value)
+``later_code_lines``    the same file as exported later
 ``stored_monthly``      the monthly statistics result table
 ``stored_anomalies``    the anomaly result table
 """
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 REPORT_LINES = "report_lines"
 RAW_MESSAGES = "raw_messages"
 CODE_LINES = "offence_code_lines"
+LATER_CODE_LINES = "later_code_lines"
 STORED_MONTHLY = "stored_monthly"
 STORED_ANOMALIES = "stored_anomalies"
 
@@ -38,6 +40,10 @@ def code_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, CODE_LINES)
 
 
+def later_code_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, LATER_CODE_LINES)
+
+
 def stored_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, STORED_MONTHLY)
 

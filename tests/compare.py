@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["report_lines", "raw_messages", "offence_code_lines", "stored_monthly", "stored_anomalies",
+TABLES = ["report_lines", "raw_messages", "offence_code_lines", "later_code_lines", "stored_monthly", "stored_anomalies",
           "events", "part"]
 
 

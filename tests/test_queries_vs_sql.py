@@ -6,7 +6,7 @@ import pytest
 from compare import diff, duckdb_rows, spark_rows
 from conftest import data_folder
 
-from blotter.plans import batch, batch_sql, results
+from blotter.plans import batch, batch_sql, reports_sql, results
 
 CASES = {
     "code_table_scan": (batch.code_table_scan, batch_sql.CODE_TABLE_SCAN_SQL),
@@ -49,6 +49,10 @@ CASES = {
     "monthly_upsert_compat": (results.monthly_upsert_compat, batch_sql.MONTHLY_UPSERT_COMPAT_SQL),
     "anomaly_insert_if_absent": (results.anomaly_insert_if_absent, batch_sql.ANOMALY_INSERT_IF_ABSENT_SQL),
     "history_monthly_stats": (results.history_monthly_stats, batch_sql.HISTORY_MONTHLY_STATS_SQL),
+    "alert_parameter_sweep": (batch.alert_parameter_sweep, reports_sql.ALERT_PARAMETER_SWEEP_SQL),
+    "anomaly_offence_breakdown": (batch.anomaly_offence_breakdown, reports_sql.ANOMALY_OFFENCE_BREAKDOWN_SQL),
+    "code_drift_report": (batch.code_drift_report, reports_sql.CODE_DRIFT_REPORT_SQL),
+    "year_over_year_report": (batch.year_over_year_report, reports_sql.YEAR_OVER_YEAR_REPORT_SQL),
     "history_anomalies": (results.history_anomalies, batch_sql.HISTORY_ANOMALIES_SQL),
 }
 
