@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["report_lines", "raw_messages", "offence_code_lines", "later_code_lines", "stored_monthly", "stored_anomalies",
-          "events", "part"]
+          "events", "part", "documents", "benchmark"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
