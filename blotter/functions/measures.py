@@ -28,3 +28,21 @@ def exceeds_share(part: Column, total: Column, percent: int) -> Column:
 def exceeds_single_precision(percent_float: Column, percent: int) -> Column:
     """The single-precision share compared with the threshold."""
     return percent_float > F.lit(float(percent)).cast("float")
+
+
+def exceeds_quotient(a: Column, b: Column, c: Column, d: Column) -> Column:
+    """Exactly ``a / b > c / d`` for whole ``a, c >= 0`` and ``b, d > 0``, without their cross products.
+
+    Compares the whole parts, then what is left of each division, so ``a`` may have all 38 digits of a decimal.
+    """
+    def whole(column: Column) -> Column:
+        return column.cast("decimal(38,0)")
+
+    def small(column: Column) -> Column:
+        return column.cast("decimal(19,0)")
+
+    def quotient(x: Column, y: Column) -> Column:
+        return F.call_function("div", whole(x), whole(y))
+
+    left, right = quotient(a, b), quotient(c, d)
+    return (left > right) | ((left == right) & (small(whole(a) % whole(b)) * small(d) > small(whole(c) % whole(d)) * small(b)))

@@ -8,14 +8,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import parsing as P
-from blotter.functions.measures import exceeds_share, share_percent
+from blotter.functions.measures import exceeds_quotient, exceeds_share, share_percent
 from blotter.operators.windows import WINDOW_DAYS
 
 SWEEP_DAYS = (1, 3, 7, 14, 28)
 SWEEP_PERCENTS = (10, 20, 30, 40, 50, 60, 70, 80, 90)
+BASELINE_DAYS = 56
+LEAST_SCORE = 3
 DESCRIBING = ["index_code", "primary_description", "secondary_description"]
 
 
+def _window_starts(daily: DataFrame, days: int) -> DataFrame:
+    """Every district and day on which a window of ``days`` with incidents may start, with that day's own counts."""
+    day = F.unix_date("day")
+    starts = daily.select("district", F.explode(F.sequence(day - days + 1, day)).alias("start")).distinct()
+    return starts.join(daily.select("district", day.alias("start"), "total", "fbi", F.lit(1).alias("seen")),
+                       ["district", "start"], "left")
+
+
 def alert_parameter_sweep(daily: DataFrame, days: Sequence[int] = SWEEP_DAYS,
                           percents: Sequence[int] = SWEEP_PERCENTS) -> DataFrame:
     """How many windows, anomalies and alerts every window length and threshold would give.
@@ -24,11 +34,7 @@ def alert_parameter_sweep(daily: DataFrame, days: Sequence[int] = SWEEP_DAYS,
     that follow then give the windows of all lengths in one pass. An alert is an anomaly whose
     district had none a day earlier. A combination without any window has a row of zeros.
     """
-    day = F.unix_date("day")
-    starts = daily.select("district", F.explode(F.sequence(day - max(days) + 1, day)).alias("start")).distinct()
-    calendar = starts.join(daily.select("district", day.alias("start"), "total", "fbi", F.lit(1).alias("seen")),
-                           ["district", "start"], "left")
-    by_start = Window.partitionBy("district").orderBy("start")
+    calendar, by_start = _window_starts(daily, max(days)), Window.partitionBy("district").orderBy("start")
     lengths = [F.struct(F.lit(length).alias("days"), *(F.sum(c).over(by_start.rangeBetween(0, length - 1)).alias(c)
                                                        for c in ("total", "fbi", "seen"))) for length in days]
     windows = calendar.select("district", "start", F.array(*lengths).alias("lengths")).select(
@@ -46,6 +52,30 @@ def alert_parameter_sweep(daily: DataFrame, days: Sequence[int] = SWEEP_DAYS,
     return grid.join(counted, ["days", "percent"], "left").fillna(0)
 
 
+def baseline_anomalies(daily: DataFrame, days: int = WINDOW_DAYS, baseline_days: int = BASELINE_DAYS,
+                       least_score: int = LEAST_SCORE) -> DataFrame:
+    """District windows whose index share is far above that of the district's own ``baseline_days`` before.
+
+    ``daily`` has ``day, district, total, fbi``, with ``fbi`` never above ``total``. ``score`` is the difference of both
+    shares in standard errors (a two-proportion z-test). Rows score more than ``least_score``, decided in whole numbers.
+    """
+    by_start = Window.partitionBy("district").orderBy("start")
+    windows = _window_starts(daily, days).select("district", "start", *(
+        F.coalesce(F.sum(c).over(by_start.rangeBetween(*frame)), F.lit(0)).alias(name + c)
+        for name, frame in (("", (0, days - 1)), ("base_", (-baseline_days, -1))) for c in ("total", "fbi")))
+    t, f, bt, bf = (F.col(c) for c in ("total", "fbi", "base_total", "base_fbi"))
+    ahead = F.greatest((f.cast("decimal(19,0)") * bt - bf.cast("decimal(19,0)") * t).cast("decimal(19,0)"), F.lit(0)).cast("decimal(19,0)")
+    # score^2 = ahead^2 * (t + bt) / (index offences * others * t * bt)
+    index, others = (f + bf).cast("decimal(19,0)"), t + bt - f - bf
+    far = exceeds_quotient(ahead * ahead, index * others * least_score**2, t.cast("decimal(19,0)") * bt, t + bt)
+    share = (f + bf) / (t + bt)
+    start = F.date_from_unix_date(F.col("start"))
+    # Where a share of all or nothing would divide by 0, the window isn't ahead.
+    return windows.where(F.when((t > 0) & (bt > 0) & (index > 0) & (others > 0), far)).select(
+        start.alias("day_start"), F.date_add(start, days).alias("day_end"), "district", "total", "fbi", "base_total", "base_fbi",
+        ((f / t - bf / bt) / F.sqrt(share * (1 - share) * (1 / t + 1 / bt))).alias("score"))
+
+
 def anomaly_offence_breakdown(enriched: DataFrame, anomalies: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """The index offences inside each anomaly by code, next to those of the ``days`` before it.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators import codes, constraints, ingest, quality, reports, stats, windows
+from blotter.operators import codes, constraints, ingest, near_repeats, quality, reports, stats, windows
 from blotter.operators.enrich import enrich
 from blotter.operators.incidents import (
     MESSAGE_KEYS,
@@ -170,6 +170,12 @@ def alert_parameter_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return reports.alert_parameter_sweep(windows.daily_district_counts(_enriched(spark, folder)))
 
 
+def baseline_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """District weeks whose index share is far above the district's own eight weeks before."""
+    counted = _enriched(spark, folder).where(F.col("id").isNotNull())
+    return reports.baseline_anomalies(windows.daily_district_counts(counted))
+
+
 def anomaly_offence_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """The index offences inside each anomaly, and those of the week before."""
     return reports.anomaly_offence_breakdown(_enriched(spark, folder), share_anomalies(spark, folder))
@@ -231,6 +237,13 @@ def incident_register(spark: SparkSession, folder: str) -> DataFrame:
     return quality.incident_register(enrich(_incidents_with_text(spark, folder), code_dimension(spark, folder)))
 
 
+def near_repeat_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents that follow others with the same code within 14 days and about 400 metres."""
+    located = near_repeats.with_coordinates(_incidents_with_text(spark, folder))
+    register = quality.incident_register(enrich(located, code_dimension(spark, folder)), keep=["latitude", "longitude"])
+    return near_repeats.near_repeat_incidents(register)
+
+
 def district_spelling_report(spark: SparkSession, folder: str) -> DataFrame:
     """Raw district spellings with incident counts, to reconcile variants."""
     return quality.district_spelling_report(parsed_incidents(spark, folder))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from blotter.plans.batch_sql import PARSING_SQL, TOPIC_SOURCE_SQL, with_parsing
+from blotter.plans.batch_sql import LINE_VALIDATION_SQL, PARSING_SQL, TOPIC_SOURCE_SQL, with_parsing
 
 ALERT_PARAMETER_SWEEP_SQL = with_parsing("""SELECT d.days, p.percent,
        count(w.district) AS windows, count(w.district) FILTER (WHERE found) AS anomalies,
@@ -50,3 +50,54 @@ FROM (SELECT r.year, r.month, m.district, m.category,
              CAST(coalesce(sum(m.total) FILTER (WHERE m.year < r.year), 0) AS BIGINT) AS previous_year_total
       FROM (SELECT DISTINCT year, month FROM monthly) r JOIN monthly m ON m.month <= r.month AND m.year IN (r.year, r.year - 1)
       GROUP BY 1, 2, 3, 4)""")
+
+BASELINE_ANOMALIES_SQL = with_parsing("""SELECT day_start, day_start + 7 AS day_end, district, total, fbi, base_total, base_fbi,
+       (fbi / total - base_fbi / base_total) / sqrt(q * (1 - q) * (1 / total + 1 / base_total)) AS score
+FROM (SELECT *, (fbi + base_fbi) / (total + base_total) AS q FROM (
+  SELECT w.day_start, w.district, count(*) FILTER (WHERE c.day >= w.day_start) AS total,
+         count(*) FILTER (WHERE c.day >= w.day_start AND c.index_code = 'I') AS fbi,
+         count(*) FILTER (WHERE c.day < w.day_start) AS base_total,
+         count(*) FILTER (WHERE c.day < w.day_start AND c.index_code = 'I') AS base_fbi
+  FROM (SELECT DISTINCT day_start, district FROM sliding) w
+  JOIN (SELECT CAST(ts AS DATE) AS day, coalesce(district, 'null') AS district, index_code FROM enriched WHERE ts IS NOT NULL AND id IS NOT NULL) c
+    ON c.district = w.district AND c.day >= w.day_start - 56 AND c.day < w.day_start + 7
+  GROUP BY 1, 2))
+WHERE total > 0 AND base_total > 0 AND fbi * base_total > base_fbi * total
+  AND CAST(fbi * base_total - base_fbi * total AS HUGEINT) * (fbi * base_total - base_fbi * total) * (total + base_total)
+      > CAST(9 * (fbi + base_fbi) * (total + base_total - fbi - base_fbi) AS HUGEINT) * total * base_total""")
+
+NEAR_REPEAT_INCIDENTS_SQL = with_parsing("""SELECT b.id, b.ts, b.code, b.district, count(*) AS earlier, arg_max(a.id, (a.ts, a.id)) AS previous_id
+FROM located b JOIN located a ON a.code = b.code AND a.ts < b.ts AND a.ts >= b.ts - INTERVAL 14 DAY
+  AND abs(a.latitude - b.latitude) <= 0.004 AND abs(a.longitude - b.longitude) <= 0.004
+GROUP BY 1, 2, 3, 4""").replace("\nSELECT b.id", """, latest AS (
+  SELECT *, string_split(regexp_replace(value, '"[^"]*("|$)', '"', 'g'), ',') AS parts FROM enriched WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+),
+located AS (
+  SELECT id, ts, code, district, CAST(parts[13] AS DECIMAL(13, 10)) AS latitude, CAST(parts[14] AS DECIMAL(13, 10)) AS longitude
+  FROM latest WHERE ts IS NOT NULL AND code IS NOT NULL AND regexp_matches(parts[13], '^-?[0-9]{1,2}(\\.[0-9]{1,10})?$')
+    AND regexp_matches(parts[14], '^-?[0-9]{1,3}(\\.[0-9]{1,10})?$')
+)
+SELECT b.id""")
+
+QUARANTINE_REPAIR_SQL = with_parsing("""SELECT "partition", "offset", id, CASE WHEN 'bad_time' IN repaired THEN us_time ELSE ts END AS ts,
+       CASE WHEN 'unknown_code' IN repaired THEN upper_code ELSE code END AS code,
+       CASE WHEN 'bad_flag' IN repaired THEN lower(arrest_text) IN ('true', '1') ELSE arrest END AS arrest,
+       CASE WHEN 'bad_flag' IN repaired THEN lower(domestic_text) IN ('true', '1') ELSE domestic END AS domestic,
+       CASE WHEN 'bad_district' IN repaired THEN number ELSE district END AS district,
+       CASE WHEN 'unknown_code' IN repaired THEN (SELECT min(d.index_code) FROM dim d WHERE d.code = upper_code) ELSE index_code END AS index_code,
+       repaired, list_filter(found, lambda x: NOT list_contains(repaired, x)) AS faults
+FROM (SELECT *, list_filter(found, lambda x: (x = 'bad_time' AND us_time IS NOT NULL)
+             OR (x = 'unknown_code' AND upper_known)
+             OR (x = 'bad_flag' AND lower(arrest_text) IN ('true', 'false', '1', '0') AND lower(domestic_text) IN ('true', 'false', '1', '0'))
+             OR (x = 'bad_district' AND length(number) BETWEEN 1 AND 10)) AS repaired
+      FROM faulty)""").replace("\nSELECT", f""", faults AS ({LINE_VALIDATION_SQL[LINE_VALIDATION_SQL.index('SELECT "partition", "offset", value, faults'):]}),
+faulty AS (
+  SELECT e.*, f.faults AS found, upper(e.code) AS upper_code, upper(e.code) IN (SELECT code FROM dim WHERE code IS NOT NULL) AS upper_known,
+         CASE WHEN regexp_matches(date_text, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} (0[1-9]|1[0-2]):[0-9]{{2}}:[0-9]{{2}} (AM|PM)$')
+              THEN try_strptime(date_text, '%m/%d/%Y %I:%M:%S %p') END AS us_time,
+         CASE WHEN regexp_matches(district, '^\\s*[0-9]+(\\.0)?\\s*$')
+              THEN coalesce(nullif(ltrim(regexp_extract(district, '([0-9]+)', 1), '0'), ''), '0') END AS number
+  FROM faults f JOIN enriched e ON e."partition" = f."partition" AND e."offset" = f."offset"
+)
+SELECT""", 1)

@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from blotter.operators import codes, ingest, stats, windows
 from blotter.operators.enrich import enrich
 from blotter.operators.incidents import incidents_from_lines
+from blotter.operators.repair import repair_messages
 from blotter.plans import batch
 from blotter.session import use_utc, work_dir
 from blotter.sinks.jdbc import Database, DatabaseTable
-from blotter.sinks.result_tables import AnomalyTable, MonthlyTable
+from blotter.sinks.quarantine import Quarantine
+from blotter.sinks.result_tables import AnomalyTable, CheckedTable, MonthlyTable
 from blotter.sources import tables
 from blotter.sources.code_table import scan_code_lines
 
@@ -106,6 +108,41 @@ def history_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def _checked(marked: DataFrame, name: str) -> DataFrame:
+    """Marked rows as the result table and its table of rejects hold them."""
+    table = CheckedTable(marked.sparkSession, work_dir(marked.sparkSession, name), marked.schema)
+    table.deliver(marked, BATCH_ID)
+    return table.read()
+
+
+def result_constraints_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly statistics written to a result table or its rejects, by the table's constraints."""
+    return _checked(batch.result_constraints_monthly(spark, folder), "result_constraints_monthly")
+
+
+def result_constraints_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Anomalies written to a result table or its rejects, by the table's constraints."""
+    return _checked(batch.result_constraints_anomalies(spark, folder), "result_constraints_anomalies")
+
+
+def _quarantine(spark: SparkSession, folder: str, name: str) -> Quarantine:
+    quarantine = Quarantine(spark, work_dir(spark, name))
+    quarantine.add(batch.line_validation(spark, folder), BATCH_ID)
+    return quarantine
+
+
+def line_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine after every faulty message of the topic went there, with the faults found."""
+    return _quarantine(spark, folder, "line_validation").waiting()
+
+
+def quarantine_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic's faulty messages after a repair: the incidents it made, and what it could read of those still waiting."""
+    quarantine, dimension = _quarantine(spark, folder, "quarantine_repair"), batch.code_dimension(spark, folder)
+    quarantine.repair(dimension)
+    return quarantine.repaired.read().unionByName(repair_messages(quarantine.waiting(), dimension))
+
+
 def private_database(name: str) -> Database:
     """An in-memory Derby database that only this Spark process can see."""
     return Database(f"jdbc:derby:memory:{name}_{uuid.uuid4().hex[:8]};create=true")

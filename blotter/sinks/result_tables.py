@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.operators import merge
-from blotter.operators.constraints import mark_anomalies, mark_monthly
+from blotter.operators.constraints import accepted, mark_anomalies, mark_monthly, rejected
 from blotter.operators.stats import MONTHLY_KEY, monthly_first_day, monthly_from_daily
 
 _COMMIT_SCHEMA = "contents STRING, batch_id LONG, attempt STRING, committed_at LONG"
@@ -265,6 +265,34 @@ class BatchLedger:
             "contents", "attempt")
 
 
+class RowTable(BatchLedger):
+    """Rows kept just as they are delivered, each batch once. Opening it at a new path makes an empty table."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: str | T.StructType):
+        super().__init__(spark, path, columns if isinstance(columns, T.StructType) else T.StructType.fromDDL(columns))
+        if not self.initialised():
+            self.start_generation(spark.createDataFrame([], self.row_schema))
+
+    def next_batch(self) -> int:
+        """A batch id above all that are committed."""
+        last = self.commits().agg(F.max("batch_id")).first()[0]
+        return 0 if last is None else last + 1
+
+    def read(self, upto: set[int] | None = None) -> DataFrame:
+        names = [field.name for field in self.row_schema.fields]
+        return self.base().unionByName(self.delivered(upto=upto).select(*names)).select(*names)
+
+
+class CheckedTable(RowTable):
+    """Rows marked ``accepted`` or not, written in one pass: a result table and its table of rejects."""
+
+    def accepted(self) -> DataFrame:
+        return accepted(self.read())
+
+    def rejects(self) -> DataFrame:
+        return rejected(self.read())
+
+
 _MONTHLY_BASE = T.StructType([
     T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
     T.StructField("district", T.StringType()), T.StructField("category", T.StringType()),

@@ -1,14 +1,13 @@
-"""Publishing incident lines to the topic, and keeping faulty messages aside."""
+"""Publishing incident lines to the topic."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.sinks.result_tables import BatchLedger
+from blotter.sinks.result_tables import RowTable
 
 _WRITER_OPTIONS = {"topic", "includeHeaders"}
 
@@ -42,25 +41,11 @@ def publish_stream(records: DataFrame, options: Mapping[str, str], checkpoint: s
             .option("checkpointLocation", checkpoint).start())
 
 
-class MessageArchive(BatchLedger):
+class MessageArchive(RowTable):
     """Published messages kept as Parquet, each micro-batch once: a topic for where no broker is at hand."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, T.StructType([T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType())]))
-        if not self.initialised():
-            self.start_generation(spark.createDataFrame([], self.row_schema))
+        super().__init__(spark, path, "key binary, value binary")
 
     def publish(self, records: DataFrame, batch_id: int) -> None:
         self.deliver(records, batch_id)
-
-    def read(self, upto: set[int] | None = None) -> DataFrame:
-        return self.delivered(upto=upto).select("key", "value")
-
-
-def append_quarantine(faulty: DataFrame, path: str) -> None:
-    """Append faulty messages (partition, offset, value, faults) to a quarantine table.
-
-    Partitioned by topic partition so a replay of one partition can be
-    inspected on its own.
-    """
-    faulty.write.mode("append").partitionBy("partition").parquet(path)

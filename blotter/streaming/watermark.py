@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import parsing as P
+from blotter.functions.measures import exceeds_share
 from blotter.operators import windows
 
 WATERMARK_DELAY_SECONDS = 3600
@@ -81,3 +82,28 @@ def late_cost_by_district(enriched: DataFrame, delay_seconds: int = WATERMARK_DE
         F.count_if(F.col("late") & F.col("counted")).alias("late_total"),
         F.count_if(F.col("late") & F.col("index")).alias("late_fbi"),
     )
+
+
+def late_alert_revisions(enriched: DataFrame, days: int = windows.WINDOW_DAYS, percent: int = windows.THRESHOLD_PERCENT,
+                         delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+    """Windows that the stream judged otherwise than complete data does, with both counts.
+
+    ``enriched`` are enriched incidents with their ``trigger``. The stream's counts are the complete ones without the
+    incidents that came late for the window. Windows that the last watermark has not reached are left out.
+    """
+    slim = enriched.select("trigger", "ts", "id", "index_code", P.label(F.col("district")).alias("district"))
+    late = with_closed_until(slim, delay_seconds).withColumn("day", F.to_date("ts")).where(_closed(F.date_add("day", 1)))
+    # One row per day, district and watermark met, before days become windows.
+    per_day = late.groupBy("day", "district", "closed_until").agg(
+        F.count("id").alias("late_total"), F.count_if(P.is_index_offence(F.col("index_code"))).alias("late_fbi"))
+    missed = per_day.withColumn("day_start", F.explode(F.sequence(F.date_sub("day", days - 1), F.col("day")))).where(
+        _closed(F.date_add("day_start", days))).groupBy("day_start", "district").agg(
+        F.sum("late_total").alias("late_total"), F.sum("late_fbi").alias("late_fbi"))
+    reached = enriched.select(F.max("ts") - F.make_interval(secs=F.lit(delay_seconds))).scalar()
+    complete = windows.sliding_district_counts(slim, days).where(F.col("day_end").cast("timestamp") <= reached)
+    judged = complete.join(missed, ["day_start", "district"]).select(
+        "day_start", "district", (F.col("total") - F.col("late_total")).alias("stream_total"),
+        (F.col("fbi") - F.col("late_fbi")).alias("stream_fbi"), "total", "fbi")
+    found, alerted = exceeds_share(F.col("fbi"), F.col("total"), percent), exceeds_share(F.col("stream_fbi"), F.col("stream_total"), percent)
+    return judged.where(found != alerted).select(
+        "day_start", "district", F.when(found, "missed").otherwise("withdrawn").alias("change"), "stream_total", "stream_fbi", "total", "fbi")

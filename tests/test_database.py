@@ -115,15 +115,3 @@ def test_topic_source_options_are_checked():
         check_kafka_options({"kafka.bootstrap.servers": "b:9092"})
     with pytest.raises(ValueError):
         check_kafka_options({"kafka.bootstrap.servers": "b:9092", "subscribe": "r", "dbpassword": "x"})
-
-
-def test_quarantine_keeps_faulty_messages(spark, scratch_dir):
-    from conftest import data_folder
-
-    from blotter.plans import batch
-    from blotter.sinks.topic import append_quarantine
-
-    faulty = batch.line_validation(spark, data_folder("sf0.001"))
-    append_quarantine(faulty, f"{scratch_dir}/quarantine")
-    kept = spark.read.parquet(f"{scratch_dir}/quarantine")
-    assert kept.count() == faulty.count() > 0

@@ -20,7 +20,7 @@ CASES = {
     "parsed_incidents_compat": (batch.parsed_incidents_compat, batch_sql.PARSED_INCIDENTS_COMPAT_SQL),
     "enriched_incidents": (batch.enriched_incidents, batch_sql.ENRICHED_INCIDENTS_SQL),
     "enriched_incidents_compat": (batch.enriched_incidents_compat, batch_sql.ENRICHED_INCIDENTS_COMPAT_SQL),
-    "line_validation": (batch.line_validation, batch_sql.LINE_VALIDATION_SQL),
+    "line_validation": (results.line_validation, batch_sql.LINE_VALIDATION_SQL),
     "daily_stats": (batch.daily_stats, batch_sql.DAILY_STATS_SQL),
     "daily_stats_compat": (batch.daily_stats_compat, batch_sql.DAILY_STATS_COMPAT_SQL),
     "monthly_stats": (batch.monthly_stats, batch_sql.MONTHLY_STATS_SQL),
@@ -33,8 +33,8 @@ CASES = {
     "share_anomalies_compat": (batch.share_anomalies_compat, batch_sql.SHARE_ANOMALIES_COMPAT_SQL),
     "district_anomaly_days": (batch.district_anomaly_days, batch_sql.DISTRICT_ANOMALY_DAYS_SQL),
     "anomaly_episodes": (batch.anomaly_episodes, batch_sql.ANOMALY_EPISODES_SQL),
-    "result_constraints_monthly": (batch.result_constraints_monthly, batch_sql.RESULT_CONSTRAINTS_MONTHLY_SQL),
-    "result_constraints_anomalies": (batch.result_constraints_anomalies,
+    "result_constraints_monthly": (results.result_constraints_monthly, batch_sql.RESULT_CONSTRAINTS_MONTHLY_SQL),
+    "result_constraints_anomalies": (results.result_constraints_anomalies,
                                      batch_sql.RESULT_CONSTRAINTS_ANOMALIES_SQL),
     "unknown_code_report": (batch.unknown_code_report, batch_sql.UNKNOWN_CODE_REPORT_SQL),
     "duplicate_id_report": (batch.duplicate_id_report, batch_sql.DUPLICATE_ID_REPORT_SQL),
@@ -53,6 +53,9 @@ CASES = {
     "anomaly_offence_breakdown": (batch.anomaly_offence_breakdown, reports_sql.ANOMALY_OFFENCE_BREAKDOWN_SQL),
     "code_drift_report": (batch.code_drift_report, reports_sql.CODE_DRIFT_REPORT_SQL),
     "year_over_year_report": (batch.year_over_year_report, reports_sql.YEAR_OVER_YEAR_REPORT_SQL),
+    "baseline_anomalies": (batch.baseline_anomalies, reports_sql.BASELINE_ANOMALIES_SQL),
+    "near_repeat_incidents": (batch.near_repeat_incidents, reports_sql.NEAR_REPEAT_INCIDENTS_SQL),
+    "quarantine_repair": (results.quarantine_repair, reports_sql.QUARANTINE_REPAIR_SQL),
     "history_anomalies": (results.history_anomalies, batch_sql.HISTORY_ANOMALIES_SQL),
 }
 
