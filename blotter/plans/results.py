@@ -9,6 +9,7 @@ read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from blotter.plans import batch
 from blotter.session import use_utc, work_dir
 from blotter.sinks.jdbc import Database, DatabaseTable
 from blotter.sinks.quarantine import Quarantine
-from blotter.sinks.result_tables import AnomalyTable, CheckedTable, MonthlyTable
+from blotter.sinks.result_tables import REBUILD_BATCH, AnomalyTable, CheckedTable, MonthlyTable
 from blotter.sources import tables
 from blotter.sources.code_table import scan_code_lines
 
@@ -75,7 +76,8 @@ def anomaly_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
-def _export_enriched(spark: SparkSession, folder: str) -> DataFrame:
+def export_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched incidents of all export files."""
     use_utc(spark)
     lines = ingest.admit_lines(tables.report_lines(spark, folder))
     dimension = codes.code_dimension(scan_code_lines(tables.code_lines(spark, folder)))
@@ -87,6 +89,14 @@ def rebuild_monthly_into(table: MonthlyTable, enriched: DataFrame) -> None:
     table.replace_with(stats.daily_stats(enriched))
 
 
+def add_history(table: MonthlyTable, enriched: DataFrame, until: dt.date) -> bool:
+    """Add the statistics of all days before ``until`` to the monthly table, once however often it is run.
+
+    A stream may write later days to the same table meanwhile (``jobs.monthly_sink`` with ``since``).
+    """
+    return table.deliver_daily(stats.daily_stats(enriched.where(F.col("ts") < F.lit(until).cast("timestamp"))), REBUILD_BATCH)
+
+
 def rebuild_anomalies_into(table: AnomalyTable, enriched: DataFrame,
                            days: int = windows.WINDOW_DAYS, percent: int = windows.THRESHOLD_PERCENT) -> None:
     """Replace the anomaly table's contents with the anomalies of ``enriched`` incidents."""
@@ -97,14 +107,14 @@ def rebuild_anomalies_into(table: AnomalyTable, enriched: DataFrame,
 def history_monthly_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly statistics rebuilt in one batch from all export files."""
     table = MonthlyTable(spark, work_dir(spark, "history_monthly_stats"))
-    rebuild_monthly_into(table, _export_enriched(spark, folder))
+    rebuild_monthly_into(table, export_incidents(spark, folder))
     return table.read()
 
 
 def history_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The anomaly table rebuilt in one batch from all export files."""
     table = AnomalyTable(spark, work_dir(spark, "history_anomalies"))
-    rebuild_anomalies_into(table, _export_enriched(spark, folder))
+    rebuild_anomalies_into(table, export_incidents(spark, folder))
     return table.read()
 
 

@@ -279,8 +279,14 @@ class RowTable(BatchLedger):
         return 0 if last is None else last + 1
 
     def read(self, upto: set[int] | None = None) -> DataFrame:
-        names = [field.name for field in self.row_schema.fields]
-        return self.base().unionByName(self.delivered(upto=upto).select(*names)).select(*names)
+        return self._with_base(self.delivered(upto=upto))
+
+    def read_before(self, batch_id: int) -> DataFrame:
+        """Rows of the batches with a smaller id."""
+        return self._with_base(self.delivered().where(F.col("batch_id") < batch_id))
+
+    def _with_base(self, delivered: DataFrame) -> DataFrame:
+        return self.base().unionByName(delivered.select(*self.row_schema.fieldNames()))
 
 
 class CheckedTable(RowTable):

@@ -12,6 +12,7 @@ query and D + 1 windows x districts for the sliding one.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -175,9 +176,14 @@ def advance_without_writing(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
-def monthly_sink(table: MonthlyTable | DatabaseTable) -> Callable[[DataFrame, int], None]:
-    """Deliver each micro-batch of final daily rows to the monthly table, once per batch id."""
+def monthly_sink(table: MonthlyTable | DatabaseTable, since: dt.date | None = None) -> Callable[[DataFrame, int], None]:
+    """Deliver each micro-batch of final daily rows to the monthly table, once per batch id.
+
+    Days before ``since`` are left to a load of the history (``results.add_history``).
+    """
     def deliver(batch: DataFrame, batch_id: int) -> None:
+        if since is not None:
+            batch = batch.where(F.col("day") >= F.lit(since))
         if not table.deliver_daily(batch, batch_id, single_file=True):
             advance_without_writing(batch)
     return deliver
