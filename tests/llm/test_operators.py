@@ -297,6 +297,18 @@ def test_spanning_pairs_connect_the_same_groups():
     assert ngram_join.spanning_pairs(np.empty((0, 2), np.int64)).shape == (0, 2)
 
 
+def test_copies_are_neighbours_without_pairs():
+    texts = [" ".join(f"word{random.Random(seed).randrange(10**6) + i}" for i in range(200)).encode() for seed in range(3)]
+    common = np.zeros(ngram_join.COMMON_BUCKETS, bool)
+    filed = []
+    for copy in range(4):  # each file holds one copy of every text
+        batch = pa.record_batch([pa.array(range(3 * copy, 3 * copy + 3), pa.int64()), pa.array(texts, pa.binary())], names=["doc_id", "text"])
+        filed += ngram_join._filing(4, 85, 16, common)(iter([batch]))
+    rows = pa.Table.from_batches(ngram_join._match(iter(filed))).to_pylist()
+    assert sorted(r["doc_id"] for r in rows) == list(range(12))
+    assert len({r["label"] for r in rows}) == 3
+
+
 def test_loser_tree_merges_any_number_of_runs():
     rng = random.Random(7)
     for count in range(9):
