@@ -261,7 +261,8 @@ class BatchLedger:
         if upto is not None:
             spans = [F.col("batch_id").between(first, last) for first, last in id_ranges(upto)]
             d = d.where(reduce(or_, spans, F.lit(False)))
-        return d.join(self.commits(all_contents), ["contents", "batch_id", "attempt"], "left_semi").drop(
+        # One row per batch goes to every task; a shuffle would bring all rows of a batch into one task.
+        return d.join(F.broadcast(self.commits(all_contents)), ["contents", "batch_id", "attempt"], "left_semi").drop(
             "contents", "attempt")
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.sinks.result_tables import AnomalyTable, MonthlyTable
+from blotter.sinks.result_tables import AnomalyTable, MonthlyTable, RowTable
 
 DAILY = "day date, year int, month int, district string, category string, total long, domestic long, arrested long, fbi long"
 STORED = "year int, month int, district string, category string, total int, domestic int, arrested int, fbi int"
@@ -157,3 +157,15 @@ def test_failed_replacement_leaves_the_old_contents(spark, scratch_dir):
     assert _rows(MonthlyTable(spark, f"{scratch_dir}/m").read()) == {(2020, 1, "1", "0110", 2, 1, 1, 1)}
     table.replace_with(daily, 0)
     assert _rows(MonthlyTable(spark, f"{scratch_dir}/m").read()) == {(2020, 3, "4", "0486", 3, 2, 2, 2)}
+
+
+def test_a_large_batch_is_read_by_several_tasks(spark, scratch_dir):
+    table = RowTable(spark, f"{scratch_dir}/rows", "id long")
+    table.deliver(spark.range(0, 4000, 1, 4), 0)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for rows too many to send to every task
+    try:
+        tasks = table.delivered().groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(tasks) == 4 and sum(r["count"] for r in tasks) == 4000
