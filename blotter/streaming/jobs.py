@@ -8,6 +8,10 @@ sliding window that is still open.
 
 State stays small: about two open days x districts x codes for the daily
 query and D + 1 windows x districts for the sliding one.
+
+A stream that catches up with a topic can read many days per micro-batch. Its
+watermark then moves in large steps, and fewer incidents come too late than in a
+stream that kept up. ``StreamSettings.closing_times`` makes both give the same rows.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,6 +35,7 @@ from blotter.session import use_utc
 from blotter.sinks.jdbc import DatabaseTable
 from blotter.sinks.result_tables import AnomalyTable, MonthlyTable
 from blotter.sources.exports import numbered_lines
+from blotter.streaming import watermark
 
 WATERMARK = "1 hour"
 
@@ -43,6 +48,9 @@ class StreamSettings:
     checkpoint is created (it cannot change afterwards); by default the
     cluster's default parallelism. ``trigger`` is passed to
     ``DataStreamWriter.trigger`` (e.g. ``{"processingTime": "1 minute"}``).
+    ``closing_times`` says until when windows are closed to the messages of a
+    produce day (``watermark.daily_closing_times``), for streams whose micro-batches
+    hold whole days, one or more. Days it doesn't list follow the watermark alone.
     """
 
     days: int = windows.WINDOW_DAYS
@@ -51,6 +59,7 @@ class StreamSettings:
     compat: bool = False
     state_partitions: int | None = None
     trigger: dict | None = None
+    closing_times: DataFrame | None = None
 
     def checked(self) -> StreamSettings:
         windows.check_window_days(self.days)
@@ -67,7 +76,11 @@ def enriched_from_topic(messages: DataFrame, dimension: DataFrame, settings: Str
     A stream-static left join: the code table is read once per micro-batch
     plan and broadcast after its size is checked.
     """
-    incidents = incidents_from_messages(messages, compat=settings.compat)
+    if settings.closing_times is None:
+        incidents = incidents_from_messages(messages, compat=settings.compat)
+    else:
+        incidents = incidents_from_messages(messages, compat=settings.compat, keep=["timestamp"]).join(
+            F.broadcast(settings.closing_times), F.to_date("timestamp") == F.col("produce_day"), "left")
     return _with_watermark(enrich(incidents, dimension, broadcast=fits_broadcast(dimension)), settings)
 
 
@@ -82,10 +95,16 @@ def _with_watermark(enriched: DataFrame, settings: StreamSettings) -> DataFrame:
     return enriched.where(F.col("ts").isNotNull()).withWatermark("ts", settings.watermark)
 
 
+def _in_open_windows(enriched: DataFrame, window: Column) -> DataFrame:
+    """Incidents with each window ``w`` that holds them and, where closing times are known, still takes them."""
+    placed = enriched.withColumn("w", window)
+    return placed.where(~watermark.is_closed(F.col("w.end"))) if "closed_until" in enriched.columns else placed
+
+
 def daily_stats_stream(enriched: DataFrame) -> DataFrame:
     """Daily statistics per district and code, emitted once each UTC day is final."""
-    counts = enriched.groupBy(
-        F.window("ts", "1 day").alias("w"),
+    counts = _in_open_windows(enriched, F.window("ts", "1 day")).groupBy(
+        "w",
         P.label(F.col("district")).alias("district"),
         P.label(F.col("code")).alias("category"),
     ).agg(
@@ -102,8 +121,8 @@ def daily_stats_stream(enriched: DataFrame) -> DataFrame:
 def sliding_counts_stream(enriched: DataFrame, days: int = windows.WINDOW_DAYS) -> DataFrame:
     """D-day district windows sliding daily, emitted once each window is final."""
     days = windows.check_window_days(days)
-    counts = enriched.groupBy(
-        F.window("ts", f"{days} days", "1 day").alias("w"),
+    counts = _in_open_windows(enriched, F.window("ts", f"{days} days", "1 day")).groupBy(
+        "w",
         P.label(F.col("district")).alias("district"),
     ).agg(
         F.count("id").alias("total"),

@@ -22,14 +22,15 @@ from pyspark.sql import functions as F
 from blotter.functions import parsing as P
 from blotter.functions.measures import exceeds_share
 from blotter.operators import windows
+from blotter.operators.incidents import incidents_from_messages
 
 WATERMARK_DELAY_SECONDS = 3600
 
 LATE_COLUMNS = ["partition", "offset", "query", "window_start", "ts", "district"]
 
 
-def with_closed_until(incidents: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
-    """Incidents with ``closed_until``: windows ending by then no longer take them.
+def closing_times(incidents: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+    """``(trigger, closed_until)``: windows ending by then no longer take incidents of that trigger.
 
     ``incidents`` has ``trigger`` (ascending delivery order) and ``ts``. Every
     trigger counts, also one whose incidents all lack an event time.
@@ -38,13 +39,29 @@ def with_closed_until(incidents: DataFrame, delay_seconds: int = WATERMARK_DELAY
     """
     per_trigger = incidents.groupBy("trigger").agg(F.max("ts").alias("max_ts"))
     before_previous = Window.orderBy("trigger").rowsBetween(Window.unboundedPreceding, -2)
-    closed = per_trigger.select("trigger", (
+    return per_trigger.select("trigger", (
         F.max("max_ts").over(before_previous) - F.make_interval(secs=F.lit(delay_seconds))).alias("closed_until"))
-    return incidents.join(closed, "trigger", "left")
 
 
-def _closed(end_day: Column) -> Column:
-    return F.coalesce(end_day.cast("timestamp") <= F.col("closed_until"), F.lit(False))
+def with_closed_until(incidents: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+    """Incidents with the ``closed_until`` of their trigger, see ``closing_times``."""
+    return incidents.join(closing_times(incidents, delay_seconds), "trigger", "left")
+
+
+def daily_closing_times(messages: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+    """``(produce_day, closed_until)`` of a topic's messages, as if a stream had read one UTC day per trigger.
+
+    Give it to a stream that catches up with the topic (``StreamSettings.closing_times``). Reads the messages once;
+    the result is one row per day and is kept, so the stream's micro-batches don't read them again.
+    """
+    incidents = incidents_from_messages(messages, keep=["timestamp"]).select(F.to_date("timestamp").alias("trigger"), "ts")
+    times = closing_times(incidents, delay_seconds).withColumnRenamed("trigger", "produce_day")
+    return messages.sparkSession.createDataFrame(times.collect(), times.schema)
+
+
+def is_closed(end: Column) -> Column:
+    """Whether a window that ends then has closed before the incident's ``closed_until``."""
+    return F.coalesce(end.cast("timestamp") <= F.col("closed_until"), F.lit(False))
 
 
 def late_rows(incidents: DataFrame, days: int = windows.WINDOW_DAYS,
@@ -57,9 +74,9 @@ def late_rows(incidents: DataFrame, days: int = windows.WINDOW_DAYS,
     slim = incidents.select("partition", "offset", "trigger", "ts", P.label(F.col("district")).alias("district"),
                             F.to_date("ts").alias("day"))
     # The first window to close on an incident, of either query, ends with its day.
-    late = with_closed_until(slim, delay_seconds).where(_closed(F.date_add("day", 1)))
+    late = with_closed_until(slim, delay_seconds).where(is_closed(F.date_add("day", 1)))
     starts = F.filter(F.sequence(F.date_sub("day", days - 1), F.col("day")),
-                      lambda start: _closed(F.date_add(start, days)))
+                      lambda start: is_closed(F.date_add(start, days)))
     missed = F.concat(F.array(F.struct(F.lit("daily").alias("query"), F.col("day").alias("window_start"))),
                       F.transform(starts, lambda start: F.struct(F.lit("sliding").alias("query"),
                                                                  start.alias("window_start"))))
@@ -75,7 +92,7 @@ def late_cost_by_district(enriched: DataFrame, delay_seconds: int = WATERMARK_DE
     slim = enriched.select("trigger", "ts", F.col("id").isNotNull().alias("counted"), index.alias("index"),
                            P.label(F.col("district")).alias("district"))
     flagged = with_closed_until(slim, delay_seconds).where(F.col("ts").isNotNull()).withColumn(
-        "late", _closed(F.date_add(F.to_date("ts"), 1)))
+        "late", is_closed(F.date_add(F.to_date("ts"), 1)))
     return flagged.groupBy(F.year("ts").alias("year"), F.month("ts").alias("month"), "district").agg(
         F.count_if("counted").alias("total"),
         F.count_if("index").alias("fbi"),
@@ -92,12 +109,12 @@ def late_alert_revisions(enriched: DataFrame, days: int = windows.WINDOW_DAYS, p
     incidents that came late for the window. Windows that the last watermark has not reached are left out.
     """
     slim = enriched.select("trigger", "ts", "id", "index_code", P.label(F.col("district")).alias("district"))
-    late = with_closed_until(slim, delay_seconds).withColumn("day", F.to_date("ts")).where(_closed(F.date_add("day", 1)))
+    late = with_closed_until(slim, delay_seconds).withColumn("day", F.to_date("ts")).where(is_closed(F.date_add("day", 1)))
     # One row per day, district and watermark met, before days become windows.
     per_day = late.groupBy("day", "district", "closed_until").agg(
         F.count("id").alias("late_total"), F.count_if(P.is_index_offence(F.col("index_code"))).alias("late_fbi"))
     missed = per_day.withColumn("day_start", F.explode(F.sequence(F.date_sub("day", days - 1), F.col("day")))).where(
-        _closed(F.date_add("day_start", days))).groupBy("day_start", "district").agg(
+        is_closed(F.date_add("day_start", days))).groupBy("day_start", "district").agg(
         F.sum("late_total").alias("late_total"), F.sum("late_fbi").alias("late_fbi"))
     reached = enriched.select(F.max("ts") - F.make_interval(secs=F.lit(delay_seconds))).scalar()
     complete = windows.sliding_district_counts(slim, days).where(F.col("day_end").cast("timestamp") <= reached)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import os
 
@@ -16,7 +17,7 @@ from blotter.sources.code_table import scan_code_lines
 from blotter.sources.exports import line_archive_stream
 from blotter.sources.topic import MESSAGE_SCHEMA, archive_stream
 from blotter.streaming import jobs
-from blotter.streaming.watermark import late_rows
+from blotter.streaming.watermark import daily_closing_times, late_rows
 
 SETTINGS = jobs.StreamSettings(days=2, percent=40, state_partitions=2)
 MONTHLY = "year int, month int, district string, category string, total int, domestic int, arrested int, fbi int"
@@ -90,6 +91,22 @@ def test_daily_and_sliding_emission_from_files(spark, scratch_dir):
     assert got == golden.STREAM_SLIDING
 
 
+def test_catching_up_in_one_micro_batch_gives_the_rows_of_one_day_per_trigger(spark, scratch_dir):
+    tables = [table.set_column(5, "timestamp", pa.array([dt.datetime(2020, 3, 2 + day)] * len(table), pa.timestamp("us", tz="UTC")))
+              for day, table in enumerate(_message_tables())]
+    _write_files(f"{scratch_dir}/in", tables)
+    times = daily_closing_times(spark.read.schema(MESSAGE_SCHEMA).parquet(f"{scratch_dir}/in"))
+    settings = dataclasses.replace(SETTINGS, closing_times=times)
+
+    def enriched():
+        return jobs.enriched_from_topic(archive_stream(spark, f"{scratch_dir}/in", len(tables)), _dimension(spark), settings)
+
+    daily = _run_to_files(spark, jobs.daily_stats_stream(enriched()), f"{scratch_dir}/daily")
+    assert {(str(r[0]), *r[1:]) for r in daily.drop("year", "month").collect()} == golden.STREAM_DAILY
+    sliding = _run_to_files(spark, jobs.sliding_counts_stream(enriched(), 2), f"{scratch_dir}/sliding")
+    assert {(str(r[0]), str(r[1]), *r[2:]) for r in sliding.drop("percent").collect()} == golden.STREAM_SLIDING
+
+
 def test_anomaly_stream_compat_uses_integer_codes(spark, scratch_dir):
     _write_files(f"{scratch_dir}/in", _message_tables())
     compat = jobs.StreamSettings(days=2, percent=40, compat=True, state_partitions=2)
