@@ -25,7 +25,7 @@ from blotter.llm.loser_tree import merge_runs
 from blotter.llm.mixing import mix_sources
 from blotter.llm.quality_rules import judge_quality
 from blotter.llm.section_tokens import section_token_counts, tokens_per_section
-from blotter.llm.sentence_pieces import encoded_documents, model_path, piece_codec, piece_digests
+from blotter.llm.sentence_pieces import PieceCodec, encoded_documents, model_path, piece_codec, piece_digests
 from blotter.llm.text_stats import text_counts
 from blotter.llm.token_records import framed, payload_at, record_index, records_at, with_starts, write_records
 from blotter.llm.url_filter import filter_urls
@@ -234,6 +234,14 @@ def test_sentence_pieces_equal_the_library(spark):
     assert all(codec.decode(ids).decode() == library.decode(ids) for ids in expected)
 
 
+def test_encoding_for_training_remembers_only_ids():
+    codec = PieceCodec(model_path())
+    (ids,) = codec.encoded_ids(["some words and some more"])
+    assert codec.decode(ids[:-1].tolist()) == b"some words and some more" and ids[-1] == codec.end_id
+    assert not codec.cache.known
+    assert sum(map(len, codec.id_cache.known.values())) == 4 * (len(ids) - 1 - len(codec.word_ids(["some"])[0]))
+
+
 def test_url_rules_and_model(spark):
     rng = random.Random(6)
     urls = [f"https://{rng.choice(['news', 'blog'])}{i}.com/read/{i}" for i in range(60)]
