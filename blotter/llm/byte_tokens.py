@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_letters
 
 import numpy as np
 
@@ -14,23 +16,39 @@ from blotter.llm.word_cache import WordCache
 VOCABULARY = "byte_bpe_50k.json"
 CHAIN = 200  # words encoded as one text
 
+UNEVEN_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
+RARE_SPACES = "\t\r\v\f\x1c\x1d\x1e\x1f"
+PAIRED_SPACES = "  ", " \n", "\n ", "\n\n"
+SPACE = "\u0120"  # how the vocabulary spells a space
+MARKS = frozenset(".,;:!?")
+LETTERS = MARKS.union(ascii_letters, " ", SPACE)
+
 
 def vocabulary_path(name: str = VOCABULARY) -> str:
     """The vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _spaced_singly(text: str) -> bool:
+    """Whether all white space is single and between two other characters."""
+    if text.isascii() and not any(space in text for space in RARE_SPACES):
+        return not any(pair in text for pair in PAIRED_SPACES) and not (text[:1].isspace() or text[-1:].isspace())
+    return not UNEVEN_SPACE.search(text)
+
+
 def divided(text: str) -> list:
-    """Parts whose tokens don't depend on each other: a string follows a space, a 1-tuple holds all of its part.
+    """Parts whose tokens don't depend on each other.
+
+    A string follows a space, unless it begins with a line feed; a 1-tuple holds all of its part.
 
     Byte-level pre-tokenization always starts a token at a single white space between two other characters.
     Around longer white space it looks ahead, so such parts stay together.
     """
+    if _spaced_singly(text):
+        first, *rest = text.replace("\n", " \n").split(" ")
+        return [(first,), *rest]
     first, *rest = text.split(" ")
     parts: list = [(first,)]
-    if "" not in rest and first and not first[-1].isspace() and not any(
-            part[0].isspace() or part[-1].isspace() for part in rest):
-        return _by_lines(parts + rest) if "\n" in text else parts + rest
     last = first
     for part in rest:
         if last and part and not last[-1].isspace() and not part[0].isspace():
@@ -43,21 +61,6 @@ def divided(text: str) -> list:
     return parts
 
 
-def _by_lines(parts: list) -> list:
-    """The parts also divided at single line feeds, so that words around them are met again elsewhere."""
-    found: list = []
-    for part in parts:
-        word = part[0] if isinstance(part, tuple) else part
-        if "\n" in word:
-            head, *lines = word.split("\n")
-            if head and not head[-1].isspace() and not any(not line or line[0].isspace() or line[-1].isspace() for line in lines):
-                found.append((head,) if isinstance(part, tuple) else head)
-                found += [(f"\n{line}",) for line in lines]
-                continue
-        found.append(part)
-    return found
-
-
 class ByteTokenizer:
     """Ids of texts as little-endian 32-bit numbers.
 
@@ -68,31 +71,49 @@ class ByteTokenizer:
         # One task per core already: the library's own threads would only compete.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import CharDelimiterSplit
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = not special
         self.lengths = self.byte_lengths()
+        # The same merges for words already spelled as the vocabulary spells them, which spares them the general division.
+        self.spelled = Tokenizer.from_file(path)
+        self.spelled.pre_tokenizer = CharDelimiterSplit(" ")
+        self.letters_are_text = not any(set(token.content) <= LETTERS for token in self.tokenizer.get_added_tokens_decoder().values())
         self.cache = WordCache(self._encode)
 
     def _encode(self, words: list) -> list[bytes]:
         """Ids of each part. Parts are encoded many at a time, which costs less than one by one, and cut apart by length."""
-        texts = [word[0] if isinstance(word, tuple) else " " + word for word in words]
-        # Only a space and a word can follow any other word without a change to its tokens.
-        chained = [i for i, text in enumerate(texts) if text[:1] == " " and not (text[1:2].isspace() or text[-1].isspace())]
-        alone = sorted(set(range(len(texts))).difference(chained))
-        results = [b""] * len(words)
-        for i, found in zip(alone, self.tokenizer.encode_batch_fast([texts[i] for i in alone], add_special_tokens=False)):
+        results, plain, chained, alone = [b""] * len(words), [], [], []
+        for i, word in enumerate(words):
+            if isinstance(word, tuple):
+                alone.append((i, word[0]))
+            elif word.isascii() and self.letters_are_text and (word.isalpha() or word[-1:] in MARKS and word[:-1].isalpha()):
+                plain.append((i, f"{SPACE}{word}" if word[-1] not in MARKS else f"{SPACE}{word[:-1]} {word[-1]}", len(word) + 1))
+            else:
+                text = word if word[:1] == "\n" else " " + word
+                # Only one white space and a word can follow any other word without a change to its tokens.
+                if text[1:2].isspace() or text[-1].isspace():
+                    alone.append((i, text))
+                else:
+                    chained.append((i, text, len(text.encode())))
+        for (i, _), found in zip(alone, self.tokenizer.encode_batch_fast([text for _, text in alone], add_special_tokens=False)):
             results[i] = array("I", found.ids).tobytes()
-        chains = [chained[i:i + CHAIN] for i in range(0, len(chained), CHAIN)]
-        encoded = self.tokenizer.encode_batch_fast(["".join([texts[i] for i in chain]) for chain in chains], add_special_tokens=False)
+        self._encode_chains(self.tokenizer, "", chained, results)
+        self._encode_chains(self.spelled, " ", plain, results)
+        return results
+
+    def _encode_chains(self, tokenizer, link: str, texts: list[tuple[int, str, int]], results: list[bytes]) -> None:
+        """Fill in the results of ``(place, text, bytes)``, encoded in chains of texts with ``link`` between them."""
+        chains = [texts[i:i + CHAIN] for i in range(0, len(texts), CHAIN)]
+        encoded = tokenizer.encode_batch_fast([link.join([text for _, text, _ in chain]) for chain in chains], add_special_tokens=False)
         for chain, found in zip(chains, encoded):
             ids = np.array(found.ids, np.uint32)
-            ends = np.cumsum([len(texts[i].encode()) for i in chain])
+            ends = np.cumsum([size for _, _, size in chain])
             cuts = (4 * np.searchsorted(np.cumsum(self.lengths[ids]), ends, side="right")).tolist()
             data = ids.tobytes()
-            for i, start, end in zip(chain, [0, *cuts], cuts):
+            for (i, _, _), start, end in zip(chain, [0, *cuts], cuts):
                 results[i] = data[start:end]
-        return results
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         return map(b"".join, self.cache.values([divided(text) for text in texts]))

@@ -29,6 +29,7 @@ from blotter.llm.staging import rows_per_file, shuffle_width
 from blotter.llm.word_cache import text_batches
 
 END_ID = 0
+BATCH_CHARACTERS = 500_000  # few enough words to stay in a processor's cache
 HEADER, FOOTER = struct.Struct("<QI"), struct.Struct("<I")
 MASK_DELTA = 0xA282EAD8
 INDEX_SCHEMA = ("file string, offset long, length long, doc_id long, before long, n_tokens long, ids_crc32 long")
@@ -65,7 +66,7 @@ def _framing(path: str, end_id: int, number: str):
     def frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = byte_tokenizer(path, special=True)
         end = np.array([end_id], number).tobytes()
-        for batch, texts in text_batches(batches):
+        for batch, texts in text_batches(batches, characters=BATCH_CHARACTERS):
             frames = [framed(struct.pack("<q", doc_id) + np.frombuffer(ids, "<u4").astype(number).tobytes() + end)
                       for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(texts))]
             yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], names=["value"])

@@ -27,12 +27,12 @@ class WordCache:
     def values(self, texts: list[list[Hashable]]) -> Iterator[list]:
         """The values of each text's words in order."""
         known = self.known
-        new = {word for words in texts for word in words if word not in known}
+        new = set().union(*texts).difference(known)
         if new and len(known) + len(new) > self.limit:
             kept = dict(islice(known.items(), self.limit // 2))
             known.clear()
             known.update(kept)
-            new = {word for words in texts for word in words if word not in known}
+            new = set().union(*texts).difference(known)
         if new:
             known.update(zip(new, self.encode(list(new))))
         get = known.__getitem__

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from blotter.llm import knn_join, ngram_join, warc
-from blotter.llm.byte_tokens import vocabulary_path
+from blotter.llm.byte_tokens import ByteTokenizer, vocabulary_path
 from blotter.llm.components import connected_components
 from blotter.llm.knn_join import top_by_inner_product
 from blotter.llm.loser_tree import merge_runs
@@ -206,6 +206,25 @@ def test_byte_tokens_records_and_sections_agree_with_the_library(spark):
         i: (len(ids) - 1, len(ODD_TEXTS[i] or "")) for i, ids in enumerate(expected)}
 
 
+def test_plain_words_skip_the_general_division():
+    # Texts made up for this test.
+    rng = random.Random(8)
+    parts = ["word", "end.", "x.y", "don't", "\n", "\n\n", " ", " ", " ", "  ", "\t", "\x1c", "\u3000", "é", "日", "12", "...", "\u0120a", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(15))) for _ in range(3000)] + ["first plain words, then\nmore."]
+    tokenizer, general = ByteTokenizer(vocabulary_path(), special=True), []
+    library = tokenizer.tokenizer
+
+    class Recorded:
+        def encode_batch_fast(self, texts, **options):
+            general.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    tokenizer.tokenizer = Recorded()
+    found = [np.frombuffer(ids, np.uint32).tolist() for ids in tokenizer.encode(texts)]
+    assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert not any("plain" in text or "words," in text for text in general)
+
+
 def test_tokens_across_a_boundary_follow_the_rule():
     tokens, sections = np.array([2, 3, 1]), np.array([3, 3])
     assert tokens_per_section(tokens, sections, "first").tolist() == [2, 1]
