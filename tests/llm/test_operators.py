@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 import struct
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -261,6 +262,29 @@ def test_encoding_for_training_remembers_only_ids():
     assert sum(map(len, codec.id_cache.known.values())) == 4 * (len(ids) - 1 - len(codec.word_ids(["some"])[0]))
 
 
+def test_workers_forget_words_after_encoding_for_training(spark):
+    def remembered(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(piece_codec(path).id_cache.known)] * batch.num_rows, pa.int64())], names=["words"])
+
+    path = model_path()
+    assert encoded_documents(documents(spark, ["some words", "and more"] * 20)).count() == 40
+    encoded_documents(documents(spark, ["some words", "and more"] * 20)).collect()
+    assert {row["words"] for row in spark.range(40).mapInArrow(remembered, "words long").collect()} == {0}
+
+
+def test_search_in_a_large_group_takes_little_memory():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 2**63, 1000, dtype=np.uint64)) for _ in range(300)]
+    sets.append(sets[0][5:])
+    tracemalloc.start()
+    links = ngram_join.divide_skip_links(sets, np.arange(len(sets)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert links == [(0, 300)]
+    assert peak < 50 * sum(map(len, sets))
+
+
 def test_url_rules_and_model(spark):
     rng = random.Random(6)
     urls = [f"https://{rng.choice(['news', 'blog'])}{i}.com/read/{i}" for i in range(60)]
