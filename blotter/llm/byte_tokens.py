@@ -3,22 +3,20 @@
 from __future__ import annotations
 
 import os
-import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from string import ascii_letters
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from blotter.llm.word_cache import WordCache
 
 VOCABULARY = "byte_bpe_50k.json"
 CHAIN = 200  # words encoded as one text
 
-UNEVEN_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
-RARE_SPACES = "\t\r\v\f\x1c\x1d\x1e\x1f"
-PAIRED_SPACES = "  ", " \n", "\n ", "\n\n"
 SPACE = "\u0120"  # how the vocabulary spells a space
 MARKS = frozenset(".,;:!?")
 LETTERS = MARKS.union(ascii_letters, " ", SPACE)
@@ -31,9 +29,7 @@ def vocabulary_path(name: str = VOCABULARY) -> str:
 
 def _spaced_singly(text: str) -> bool:
     """Whether all white space is single and between two other characters."""
-    if text.isascii() and not any(space in text for space in RARE_SPACES):
-        return not any(pair in text for pair in PAIRED_SPACES) and not (text[:1].isspace() or text[-1:].isspace())
-    return not UNEVEN_SPACE.search(text)
+    return len(" ".join(text.split())) == len(text)
 
 
 def divided(text: str) -> list:
@@ -44,9 +40,6 @@ def divided(text: str) -> list:
     Byte-level pre-tokenization always starts a token at a single white space between two other characters.
     Around longer white space it looks ahead, so such parts stay together.
     """
-    if _spaced_singly(text):
-        first, *rest = text.replace("\n", " \n").split(" ")
-        return [(first,), *rest]
     first, *rest = text.split(" ")
     parts: list = [(first,)]
     last = first
@@ -76,6 +69,8 @@ class ByteTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = not special
         self.lengths = self.byte_lengths()
+        self.begins_word = np.zeros(len(self.lengths), bool)
+        self.begins_word[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
         # The same merges for words already spelled as the vocabulary spells them, which spares them the general division.
         self.spelled = Tokenizer.from_file(path)
         self.spelled.pre_tokenizer = CharDelimiterSplit(" ")
@@ -84,39 +79,71 @@ class ByteTokenizer:
 
     def _encode(self, words: list) -> list[bytes]:
         """Ids of each part. Parts are encoded many at a time, which costs less than one by one, and cut apart by length."""
-        results, plain, chained, alone = [b""] * len(words), [], [], []
+        results, plain, marked, chained, alone = [b""] * len(words), [], [], [], []
         for i, word in enumerate(words):
             if isinstance(word, tuple):
                 alone.append((i, word[0]))
-            elif word.isascii() and self.letters_are_text and (word.isalpha() or word[-1:] in MARKS and word[:-1].isalpha()):
-                plain.append((i, f"{SPACE}{word}" if word[-1] not in MARKS else f"{SPACE}{word[:-1]} {word[-1]}", len(word) + 1))
+            elif self.letters_are_text and word.isascii() and word.isalpha():
+                plain.append(i)
+            elif self.letters_are_text and word.isascii() and word[-1:] in MARKS and word[:-1].isalpha():
+                marked.append(i)
             else:
                 text = word if word[:1] == "\n" else " " + word
                 # Only one white space and a word can follow any other word without a change to its tokens.
                 if text[1:2].isspace() or text[-1].isspace():
                     alone.append((i, text))
                 else:
-                    chained.append((i, text, len(text.encode())))
+                    chained.append((i, text))
         for (i, _), found in zip(alone, self.tokenizer.encode_batch_fast([text for _, text in alone], add_special_tokens=False)):
             results[i] = array("I", found.ids).tobytes()
-        self._encode_chains(self.tokenizer, "", chained, results)
-        self._encode_chains(self.spelled, " ", plain, results)
+        for start in range(0, len(chained), CHAIN):
+            places, texts = zip(*chained[start:start + CHAIN])
+            ids = self._ids(self.tokenizer, "".join(texts))
+            ends = np.cumsum([len(text.encode()) for text in texts])
+            self._cut(ids, np.searchsorted(np.cumsum(self.lengths[ids]), ends, side="right"), places, results)
+        for places, spell in (plain, str), (marked, lambda word: f"{word[:-1]} {word[-1]}"):
+            for start in range(0, len(places), CHAIN):
+                part = places[start:start + CHAIN]
+                ids = self._ids(self.spelled, SPACE + f" {SPACE}".join([spell(words[i]) for i in part]))
+                # A word begins with the only space in it.
+                self._cut(ids, np.append(np.flatnonzero(self.begins_word[ids])[1:], len(ids)), part, results)
         return results
 
-    def _encode_chains(self, tokenizer, link: str, texts: list[tuple[int, str, int]], results: list[bytes]) -> None:
-        """Fill in the results of ``(place, text, bytes)``, encoded in chains of texts with ``link`` between them."""
-        chains = [texts[i:i + CHAIN] for i in range(0, len(texts), CHAIN)]
-        encoded = tokenizer.encode_batch_fast([link.join([text for _, text, _ in chain]) for chain in chains], add_special_tokens=False)
-        for chain, found in zip(chains, encoded):
-            ids = np.array(found.ids, np.uint32)
-            ends = np.cumsum([size for _, _, size in chain])
-            cuts = (4 * np.searchsorted(np.cumsum(self.lengths[ids]), ends, side="right")).tolist()
-            data = ids.tobytes()
-            for (i, _, _), start, end in zip(chain, [0, *cuts], cuts):
-                results[i] = data[start:end]
+    @staticmethod
+    def _ids(tokenizer, text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    @staticmethod
+    def _cut(ids: np.ndarray, ends: np.ndarray, places: Sequence[int], results: list[bytes]) -> None:
+        """Deal the ids of a chain, which end at ``ends``, to the places of its words."""
+        data, cuts = ids.tobytes(), (4 * ends).tolist()
+        for i, start, end in zip(places, [0, *cuts], cuts):
+            results[i] = data[start:end]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        return map(b"".join, self.cache.values([divided(text) for text in texts]))
+        even, uneven = [], []
+        for i, text in enumerate(texts):
+            (even if _spaced_singly(text) else uneven).append(i)
+        results = dict(zip(even, self._encode_even([texts[i] for i in even])))
+        results.update(zip(uneven, map(b"".join, self.cache.values([divided(texts[i]) for i in uneven]))))
+        return (results[i] for i in range(len(texts)))
+
+    def _encode_even(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts whose white space is single. Arrow numbers their words, so each distinct one is looked up once."""
+        parted = [text.replace("\n", " \n").partition(" ") for text in texts]
+        split = pc.split_pattern(pa.array([rest or None for _, _, rest in parted], pa.large_string()), " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        values = self.cache.distinct_values(distinct)
+        (firsts,) = self.cache.values([[(first,) for first, _, _ in parted]])
+        sizes = np.fromiter(map(len, values), np.int64, len(values)) // 4
+        starts, places = np.cumsum(sizes) - sizes, words.indices.to_numpy()
+        lengths = sizes[places]
+        ends = np.append(0, np.cumsum(lengths))
+        ids = np.frombuffer(b"".join(values), np.uint32)
+        data = ids[np.repeat(starts[places] - ends[:-1], lengths) + np.arange(ends[-1])].tobytes()
+        cuts = (4 * ends[np.cumsum(pc.list_value_length(split).fill_null(0).to_numpy())]).tolist()
+        return [first + data[start:end] for first, start, end in zip(firsts, [0, *cuts], cuts)]
 
     def byte_lengths(self) -> np.ndarray:
         """UTF-8 bytes that each id stands for: the vocabulary writes one character per byte."""

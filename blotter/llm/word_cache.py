@@ -28,16 +28,35 @@ class WordCache:
         """The values of each text's words in order."""
         known = self.known
         new = set().union(*texts).difference(known)
-        if new and len(known) + len(new) > self.limit:
-            kept = dict(islice(known.items(), self.limit // 2))
-            known.clear()
-            known.update(kept)
+        if new and self._make_room(len(new)):
             new = set().union(*texts).difference(known)
         if new:
             known.update(zip(new, self.encode(list(new))))
         get = known.__getitem__
         return (list(map(get, words)) for words in texts)
 
+    def distinct_values(self, words: list[Hashable]) -> list:
+        """The values of words of which no two are equal, in order."""
+        values = list(map(self.known.get, words))
+        places = [i for i, value in enumerate(values) if value is None]
+        if places:
+            new = [words[i] for i in places]
+            self._make_room(len(new))
+            encoded = self.encode(new)
+            self.known.update(zip(new, encoded))
+            for i, value in zip(places, encoded):
+                values[i] = value
+        return values
+
+    def _make_room(self, new: int) -> bool:
+        """Forget later words if ``new`` more would be too many; whether that was so."""
+        if len(self.known) + new <= self.limit:
+            return False
+        kept = dict(islice(self.known.items(), self.limit // 2))
+        self.known.clear()
+        self.known.update(kept)
+        return True
+
 
 def text_batches(batches: Iterator[pa.RecordBatch], column: str = "text",
                  characters: int = BATCH_CHARACTERS) -> Iterator[tuple[pa.RecordBatch, list[str]]]:

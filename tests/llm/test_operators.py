@@ -32,6 +32,7 @@ from blotter.llm.token_records import framed, payload_at, record_index, records_
 from blotter.llm.url_filter import filter_urls
 from blotter.llm.warc import capture_index, write_archives
 from blotter.llm.weak_quality import classify_quality
+from blotter.llm.word_cache import WordCache
 from blotter.session import work_dir
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_words string, label int"
@@ -226,6 +227,23 @@ def test_plain_words_skip_the_general_division():
     assert not any("plain" in text or "words," in text for text in general)
 
 
+def test_repeated_words_are_looked_up_once():
+    tokenizer, asked = ByteTokenizer(vocabulary_path()), []
+    find = tokenizer.cache.distinct_values
+    tokenizer.cache.distinct_values = lambda words: asked.extend(words) or find(words)
+    texts = ["one two one two", "three two\none, two", "", "four"]
+    found = [np.frombuffer(ids, np.uint32).tolist() for ids in tokenizer.encode(texts)]
+    assert found == [tokenizer.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert sorted(asked) == ["\none,", "one", "two"]
+
+
+def test_full_cache_still_knows_every_word_of_a_batch():
+    cache = WordCache(lambda words: [word.upper() for word in words], limit=4)
+    for batch in ["a", "b", "c"], ["b", "d", "e", "a"], ["c", "e", "a", "f", "g", "h"]:
+        assert cache.distinct_values(batch) == [word.upper() for word in batch]
+        assert [*cache.values([batch, batch[:1]])] == [[word.upper() for word in batch], [batch[0].upper()]]
+
+
 def test_tokens_across_a_boundary_follow_the_rule():
     tokens, sections = np.array([2, 3, 1]), np.array([3, 3])
     assert tokens_per_section(tokens, sections, "first").tolist() == [2, 1]
